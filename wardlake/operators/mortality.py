@@ -32,7 +32,9 @@ def type_mortality(raw: DataFrame) -> DataFrame:
     """Type the all-text export: counts and codes to int, rates to double, the rest unchanged."""
     cols = []
     for name in raw.columns:
-        if name in MORTALITY_INT_COLUMNS:
+        if raw.schema[name].dataType.simpleString() != "string":
+            cols.append(F.col(name))
+        elif name in MORTALITY_INT_COLUMNS:
             cols.append(typed_int(F.col(name)).alias(name))
         elif name in MORTALITY_DOUBLE_COLUMNS:
             cols.append(typed_double(F.col(name)).alias(name))

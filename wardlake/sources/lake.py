@@ -42,11 +42,12 @@ def snapshot_path(root: str, name: str, as_of) -> str:
 
 
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
-                   tags: dict | None = None) -> None:
+                   tags: dict | None = None, schema: StructType | None = None) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path`` (data and schema replaced).
 
     An existing table of that name is dropped from the catalog only if it is
-    external, so no data files are removed; a managed table is refused.
+    external, so no data files are removed; a managed table is refused. With
+    ``schema`` the folder may still be empty.
     """
     if spark.catalog.tableExists(name):
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").filter(F.col("col_name") == "Type")
@@ -54,7 +55,10 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
         if types and types[0].upper() != "EXTERNAL":
             raise RuntimeError(f"table {name} is managed; refusing to replace it")
         spark.sql(f"DROP TABLE {_quote(name)}")
-    spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION {_sql_text(path)}")
+    columns = ""
+    if schema is not None:
+        columns = "(" + ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ") "
+    spark.sql(f"CREATE TABLE {_quote(name)} {columns}USING parquet LOCATION {_sql_text(path)}")
     props = {}
     if comment:
         props["comment"] = comment
@@ -74,20 +78,28 @@ def publish_table(df: DataFrame, name: str, as_of, root: str, comment: str | Non
     count is observed during the write, so no second pass runs. The returned
     DataFrame reads the published snapshot.
     """
-    from pyspark.sql import Observation
-
     spark = df.sparkSession
     out = df.withColumn(stamp_column, as_of_literal(as_of)) if stamp_column else df
-    path = snapshot_path(root, name, as_of)
-    observed = Observation(f"publish_{name}_{uuid.uuid4().hex[:8]}")
-    out.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    rows = int(observed.get["rows"])
+    path, rows = write_snapshot(out, name, as_of, root)
     register_table(spark, name, path, comment=comment, tags=tags)
     if log:
         record_publish(spark, root, name, as_of, path, rows)
     return spark.read.parquet(path)
 
 
+def write_snapshot(df: DataFrame, name: str, as_of, root: str, partition_by=None) -> tuple[str, int]:
+    """Write ``df`` to a new snapshot folder; return the folder and the rows written."""
+    from pyspark.sql import Observation
+
+    path = snapshot_path(root, name, as_of)
+    observed = Observation(f"write_{name}_{uuid.uuid4().hex[:8]}")
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path, int(observed.get["rows"])
+
+
 def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path`` (one small file per call)."""
     if schema is not None:

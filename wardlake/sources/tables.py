@@ -7,6 +7,8 @@ pruning and filter pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema when it has one."""
+def read_table(spark: SparkSession, data_dir, name: str) -> DataFrame:
+    """Read one raw table with its declared schema when it has one.
+
+    ``data_dir`` is a folder holding ``<name>.parquet``, or a mapping from
+    table name to the location of an already loaded (bronze) table.
+    """
+    if isinstance(data_dir, Mapping):
+        return spark.read.parquet(data_dir[name])
     reader = spark.read
     if name in HOSPITAL_SCHEMAS:
         reader = reader.schema(HOSPITAL_SCHEMAS[name])
