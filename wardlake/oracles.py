@@ -1,4 +1,8 @@
-"""Reference SQL texts, read from the .sql files that sit beside each job's code."""
+"""Access to the reference SQL texts that sit beside the operators (``operators/sql``).
+
+Each file states in DuckDB SQL, over the raw tables registered as views under
+their names, what one job returns; the tests compare the job with it.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,3 @@ _ROOT = Path(__file__).resolve().parent
 def sql_text(relative: str) -> str:
     """Text of the .sql file at ``relative`` inside the package."""
     return (_ROOT / relative).read_text()
-
-
-ORACLE_SQL: dict[str, str] = {}
