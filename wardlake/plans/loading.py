@@ -116,14 +116,17 @@ def classify_records(df: DataFrame) -> DataFrame:
 
     Rows are grouped by all columns (identical copies collapse with a count,
     partial aggregation on the map side), versions are counted per record id
-    (the first column), and each version is expanded back to its copies. No
-    group of rows ever meets in one task beyond one version of one id.
+    (the first column) over the collapsed rows, and each version is expanded
+    back to its copies. A hot id with many identical copies therefore costs
+    one row after the map side; only distinct versions of one id meet in one
+    task.
     """
+    from pyspark.sql import Window
+
     cols = df.columns
     key = cols[0]
     versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = versions.groupBy(F.col(key).alias("_id")).agg(F.count(F.lit(1)).alias("_versions"))
-    v = versions.join(per_id, versions[key].eqNullSafe(per_id["_id"]), "inner")
+    v = versions.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
     copies, n_versions = F.col("_copies"), F.col("_versions")
     kept = F.struct(F.lit("kept").alias("reason"), F.lit(1).alias("n"))
     repeat = F.struct(F.lit("exact_repeat").alias("reason"), (copies - 1).alias("n"))
