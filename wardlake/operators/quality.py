@@ -141,16 +141,19 @@ def _as_timestamp(df: DataFrame, column: str) -> F.Column:
 # -- whole-table checks ----------------------------------------------------------------------------
 
 def referential_integrity(df: DataFrame, column: str, ref: DataFrame, ref_column: str) -> DataFrame:
-    """One row: share of rows whose key is present and found in ``ref``, and the orphan keys.
+    """One row: share of rows with a non-null key that find it in ``ref``, and the orphan keys.
 
-    Child keys are counted per key first (partial aggregation), then joined to
-    the distinct reference keys, so a hot key costs one row in the join.
+    Rows with a NULL key are left out of the share; with no non-null key the
+    score is 1. Child keys are counted per key first (partial aggregation),
+    then joined to the distinct reference keys, so a hot key costs one row in
+    the join.
     """
-    keys = df.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    keys = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
     refs = ref.select(F.col(ref_column).alias("_k")).filter(F.col("_k").isNotNull()).distinct() \
         .withColumn("_found", F.lit(True))
     joined = keys.join(refs, "_k", "left")
-    found = F.col("_k").isNotNull() & F.col("_found").isNotNull()
+    found = F.col("_found").isNotNull()
     agg = joined.agg(
         F.sum("_n").alias("rows"),
         F.sum(F.when(found, F.col("_n")).otherwise(0)).alias("ok"),
@@ -203,9 +206,10 @@ def run_checks(df: DataFrame, checks: list[Check], refs: dict[str, DataFrame], a
             ref_keys = ref.select(F.col(ref_col).alias(f"_rk{index}")).filter(
                 F.col(f"_rk{index}").isNotNull()).distinct().withColumn(f"_f{index}", F.lit(True))
             base = base.join(ref_keys, base[check.column] == ref_keys[f"_rk{index}"], "left")
+            key = _ident(check.column)
             exprs.append(
-                f"CASE WHEN count(1) = 0 THEN CAST(1.0 AS DOUBLE) ELSE "
-                f"round(count_if(_f{index} IS NOT NULL) / count(1), 6) END AS {slot}"
+                f"CASE WHEN count({key}) = 0 THEN CAST(1.0 AS DOUBLE) ELSE "
+                f"round(count_if(_f{index} IS NOT NULL) / count({key}), 6) END AS {slot}"
             )
             finals.append((index, check.metric, F.col(slot), check.threshold))
     row = base.selectExpr(*exprs)
