@@ -222,3 +222,22 @@ def test_referential_integrity_orphans(spark):
     ref = spark.createDataFrame([(1,), (1,)], "k int")
     row = quality.referential_integrity(df, "k", ref, "k").first()
     assert (row.score, row.orphan_keys) == (0.666667, 1)
+
+
+def test_hot_patient_slices_match_one_window(spark, data_root):
+    """Splitting every patient into slices of two rows gives the same flags, episodes and next flags."""
+    import os
+
+    from wardlake.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "odd")
+    enc, pts = read_table(spark, data_dir, "encounters"), read_table(spark, data_dir, "patients")
+    whole = visits.readmissions(enc, pts)
+    sliced = visits.readmissions(enc, pts, max_rows=2)
+    assert whole.exceptAll(sliced).count() == 0 and sliced.exceptAll(whole).count() == 0
+    e1, e2 = visits.episodes_of_care(enc, pts), visits.episodes_of_care(enc, pts, max_rows=2)
+    assert e1.exceptAll(e2).count() == 0 and e2.exceptAll(e1).count() == 0
+    v = visits.patient_visits(enc, pts)
+    n1 = visits.with_readmissions(v).select("encounter_id", "is_readmission", "next_is_readmission")
+    n2 = visits.with_readmissions(v, max_rows=2).select("encounter_id", "is_readmission", "next_is_readmission")
+    assert n1.exceptAll(n2).count() == 0 and n2.exceptAll(n1).count() == 0

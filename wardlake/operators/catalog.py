@@ -96,7 +96,9 @@ def _contains(col: str, text: str) -> F.Column:
     return F.coalesce(F.lower(F.col(col)).contains(text.lower()), F.lit(False))
 
 
-NEWEST = [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
+def newest_first() -> list:
+    """Newest rows first, ties by id."""
+    return [F.col("created_at").desc_nulls_last(), F.col("id").asc()]
 
 
 def list_products(c: dict, filters: dict | None = None, page: int = 1, limit: int = DEFAULT_PAGE) -> DataFrame:
@@ -116,7 +118,7 @@ def list_products(c: dict, filters: dict | None = None, page: int = 1, limit: in
         .withColumnRenamed("product_id", "id")
     enriched = _enrich(rows, c).join(requests, "id", "left").withColumn(
         "request_count", F.coalesce(F.col("request_count"), F.lit(0)).cast("long"))
-    return page_of(enriched.drop("avg_rating"), NEWEST, page, limit)
+    return page_of(enriched.drop("avg_rating"), newest_first(), page, limit)
 
 
 def search_products(c: dict, q: str | None = None, filters: dict | None = None, page: int = 1,
@@ -139,7 +141,7 @@ def search_products(c: dict, q: str | None = None, filters: dict | None = None,
     if f.get("min_quality") is not None:
         good = c["scores"].filter(F.col("overall_score") >= F.lit(float(f["min_quality"])))
         rows = rows.join(good.select(F.col("product_id").alias("id")), "id", "left_semi")
-    return page_of(_enrich(rows, c), NEWEST, page, limit)
+    return page_of(_enrich(rows, c), newest_first(), page, limit)
 
 
 def product_overview(c: dict, newest_reviews: int = 5) -> DataFrame:
@@ -228,7 +230,7 @@ def access_request_queue(requests: DataFrame, users: DataFrame, products: DataFr
     appr = users.select(F.col("id").alias("approved_by_id"), F.col("name").alias("approver_name"))
     prod = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     rows = rows.join(req, "requester_id", "left").join(appr, "approved_by_id", "left").join(prod, "product_id", "inner")
-    return page_of(rows, NEWEST, page, limit)
+    return page_of(rows, newest_first(), page, limit)
 
 
 def notification_inbox(notifications: DataFrame, unread_only: bool = False, page: int = 1,

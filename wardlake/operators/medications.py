@@ -1,7 +1,8 @@
 """Prescription products: patient medication history, popularity and polypharmacy.
 
-Per-patient sequence, totals and distinct medications share one window
-partitioned by ``patient_id``, so they cost one shuffle. Popularity is a
+The per-patient sequence is a running count in (patient, time slice)
+windows, so one patient with very many prescriptions never sorts in a single
+task; per-patient totals are a grouped aggregate. Popularity is a
 grouped count (partial aggregation on the map side) whose result has one row
 per distinct medication name; only that small result is ranked.
 """
@@ -12,18 +13,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import age_in_years, as_of_literal, days_between
+from wardlake.operators import sequencing as S
 
 
-def _history_columns(prescriptions: DataFrame, as_of) -> DataFrame:
-    w_seq = Window.partitionBy("patient_id").orderBy(
-        F.col("prescription_date").asc_nulls_first(), F.col("prescription_id").asc_nulls_first()
+def _history_columns(prescriptions: DataFrame, as_of, max_rows: int = S.DEFAULT_MAX_ROWS) -> DataFrame:
+    """Sequence, patient totals, duration and activity.
+
+    The sequence is a running count over each patient's prescriptions in
+    (time slice) windows, so a patient with very many prescriptions is sorted
+    in several tasks; totals are a grouped aggregate joined back.
+    """
+    order = [F.col("prescription_date").asc_nulls_first(), F.col("prescription_id").asc_nulls_first()]
+    sliced = S.with_positions(S.add_slices(prescriptions, "patient_id", "prescription_date", max_rows),
+                              "patient_id", order)
+    seq = S.running_sum(sliced, "patient_id", order, F.lit(1), "patient_prescription_seq").drop(S.SLICE, S.POS)
+    totals = prescriptions.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("total_patient_prescriptions"),
+        F.count_distinct("medication_name").alias("unique_medications_per_patient"),
     )
-    w_all = Window.partitionBy("patient_id")
     end = F.col("end_date")
-    return prescriptions.withColumns({
-        "patient_prescription_seq": F.row_number().over(w_seq),
-        "total_patient_prescriptions": F.count(F.lit(1)).over(w_all),
-        "unique_medications_per_patient": F.size(F.collect_set("medication_name").over(w_all)).cast("long"),
+    return seq.join(totals, "patient_id", "left").withColumns({
+        "patient_prescription_seq": F.col("patient_prescription_seq").cast("int"),
         "medication_duration_days": days_between(F.col("start_date"), end),
         "is_active": end.isNull() | (end >= as_of_literal(as_of)),
     })

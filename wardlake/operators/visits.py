@@ -3,17 +3,20 @@
 Plan shape. Diagnoses and procedures are reduced to one row per encounter in a
 single aggregation over their union (one shuffle on ``encounter_id``, partial
 aggregation on the map side), so the primary diagnosis and both code sets come
-out of one pass. Readmission flags need each patient's visits in order, which
-is one window partitioned by ``patient_id``; the previous and the next row are
-read from the same sorted partition.
+out of one pass. Readmission flags need each patient's visits in order: the
+previous and next visit and the running episode number come from windows per
+(patient, time slice), where only a patient with very many visits is cut into
+several slices (``wardlake.operators.sequencing``), so one hot patient never
+sorts in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import age_in_years, days_between
+from wardlake.operators import sequencing as S
 
 READMISSION_DAYS = 30
 
@@ -102,41 +105,44 @@ def patient_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     return encounters.join(patients.select(*wanted), "patient_id", "inner")
 
 
-def visit_order() -> Window:
-    """Each patient's visits by date (NULLs first), then encounter id."""
-    return Window.partitionBy("patient_id").orderBy(
-        F.col("encounter_date").asc_nulls_first(), F.col("encounter_id").asc_nulls_first()
-    )
-
-
 def readmission_flag(prev_discharge: F.Column, encounter_date: F.Column,
                      days: int = READMISSION_DAYS) -> F.Column:
     """True when the gap from the previous discharge to this visit is at most ``days``."""
     return F.coalesce(days_between(prev_discharge, encounter_date) <= F.lit(days), F.lit(False))
 
 
-def with_readmissions(visits: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+def visit_order_columns() -> list:
+    """Each patient's visits by date (NULLs first), then encounter id."""
+    return [F.col("encounter_date").asc_nulls_first(), F.col("encounter_id").asc_nulls_first()]
+
+
+def _flag_readmissions(visits: DataFrame, days: int, max_rows: int) -> DataFrame:
+    """Sliced visits with ``_pos`` and ``is_readmission`` (hot patients split, see ``sequencing``)."""
+    sliced = S.with_positions(S.add_slices(visits, "patient_id", "encounter_date", max_rows),
+                              "patient_id", visit_order_columns())
+    prev = S.previous_value(sliced, "patient_id", visit_order_columns(), "discharge_date", "_prev_discharge")
+    return prev.withColumn(
+        "is_readmission", readmission_flag(F.col("_prev_discharge"), F.col("encounter_date"), days)
+    ).drop("_prev_discharge")
+
+
+def with_readmissions(visits: DataFrame, days: int = READMISSION_DAYS,
+                      max_rows: int = S.DEFAULT_MAX_ROWS) -> DataFrame:
     """Add ``is_readmission`` and ``next_is_readmission`` over each patient's visit order."""
-    w = visit_order()
-    flagged = visits.withColumn(
-        "is_readmission",
-        readmission_flag(F.lag("discharge_date").over(w), F.col("encounter_date"), days),
-    )
-    return flagged.withColumn(
-        "next_is_readmission", F.coalesce(F.lead("is_readmission").over(w), F.lit(False))
-    )
+    flagged = _flag_readmissions(visits, days, max_rows)
+    nxt = S.next_value(flagged, "patient_id", visit_order_columns(), "is_readmission", "next_is_readmission")
+    return nxt.withColumn(
+        "next_is_readmission", F.coalesce(F.col("next_is_readmission"), F.lit(False))
+    ).drop(S.SLICE, S.POS)
 
 
-def readmissions(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+def readmissions(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS,
+                 max_rows: int = S.DEFAULT_MAX_ROWS) -> DataFrame:
     """Flag visits that begin within ``days`` of the same patient's previous discharge."""
-    w = visit_order()
     visits = patient_visits(encounters.select("encounter_id", "patient_id", "encounter_date",
                                               "discharge_date"), patients.select("patient_id"))
-    return visits.select(
-        "encounter_id", "patient_id", "encounter_date",
-        readmission_flag(F.lag("discharge_date").over(w), F.col("encounter_date"), days)
-        .alias("is_readmission"),
-    )
+    return _flag_readmissions(visits, days, max_rows).select(
+        "encounter_id", "patient_id", "encounter_date", "is_readmission")
 
 
 def stay_and_age(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -200,21 +206,17 @@ def readmission_rate_by_diagnosis(patients: DataFrame, encounters: DataFrame, di
     )
 
 
-def episodes_of_care(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+def episodes_of_care(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS,
+                     max_rows: int = S.DEFAULT_MAX_ROWS) -> DataFrame:
     """Chains of visits linked by readmissions: one row per patient and episode."""
-    w = visit_order()
     visits = patient_visits(
         encounters.select("encounter_id", "patient_id", "encounter_date", "discharge_date"),
         patients.select("patient_id"),
     )
-    flagged = visits.withColumn(
-        "is_readmission",
-        readmission_flag(F.lag("discharge_date").over(w), F.col("encounter_date"), days),
-    )
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.withColumn(
-        "episode_no", F.sum(F.when(F.col("is_readmission"), 0).otherwise(1)).over(running).cast("int")
-    )
+    flagged = _flag_readmissions(visits, days, max_rows)
+    starts = F.when(F.col("is_readmission"), 0).otherwise(1)
+    numbered = S.running_sum(flagged, "patient_id", visit_order_columns(), starts, "episode_no").withColumn(
+        "episode_no", F.col("episode_no").cast("int"))
     first_key = F.struct(
         F.col("encounter_date").isNotNull().alias("has_date"), F.col("encounter_date").alias("d"),
         F.col("encounter_id").isNotNull().alias("has_id"), F.col("encounter_id").alias("id"),
