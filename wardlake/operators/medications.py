@@ -26,7 +26,7 @@ def _history_columns(prescriptions: DataFrame, as_of, max_rows: int = S.DEFAULT_
     order = [F.col("prescription_date").asc_nulls_first(), F.col("prescription_id").asc_nulls_first()]
     sliced = S.with_positions(S.add_slices(prescriptions, "patient_id", "prescription_date", max_rows),
                               "patient_id", order)
-    seq = S.running_sum(sliced, "patient_id", order, F.lit(1), "patient_prescription_seq").drop(S.SLICE, S.POS)
+    seq = S.running_sum(sliced, "patient_id", order, F.lit(1), "patient_prescription_seq").drop(*S.HELPER_COLUMNS)
     totals = prescriptions.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("total_patient_prescriptions"),
         F.count_distinct("medication_name").alias("unique_medications_per_patient"),

@@ -2,16 +2,17 @@
 
 A window partitioned by patient puts all of a patient's rows in one task,
 and adaptive execution does not split window groups. Here each key is cut
-into time slices (``_slice``): ordinary keys keep one slice, while a key with
-more than ``max_rows`` rows is cut into slices of about ``max_rows`` rows by
-its ordering timestamp (rows without a timestamp, which sort first, form
-slice -1). Windows run per (key, slice); what crosses a slice boundary (the
-previous row, the next row, a running total) is read from a small table with
-one row per (key, slice), whose own window over a key has at most
-rows / ``max_rows`` entries.
-
-The hot keys found are broadcast: there are at most rows / ``max_rows`` of
-them, so their size is bounded by construction.
+into time slices (``_slice``): ordinary keys keep the single slice 0, while a
+key with more than ``max_rows`` rows is cut into slices of about ``max_rows``
+rows by its ordering timestamp (its rows without a timestamp, which sort
+first, form slice -1). Windows run per (key, slice); what crosses a slice
+boundary of a hot key (the previous row, the next row, a running total) is
+read from a bridge table with one row per slice of a hot key.
+
+Both the hot keys and the bridge are broadcast: there are at most
+rows / ``max_rows`` hot keys and about three times as many slices, so their
+size is bounded by construction, and ordinary keys pay only one aggregation
+of their key and timestamp.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 1_000_000
 SLICE = "_slice"
 POS = "_pos"
+HOT = "_hot"
+HELPER_COLUMNS = [SLICE, POS, HOT]
 
 
 def add_slices(df: DataFrame, key: str, ts_col: str, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
@@ -31,14 +34,16 @@ def add_slices(df: DataFrame, key: str, ts_col: str, max_rows: int = DEFAULT_MAX
     hot = stats.filter(F.col("_n") > F.lit(max_rows)).select(
         key, "_lo",
         ((F.col("_hi") - F.col("_lo") + F.lit(1)) * F.lit(float(max_rows)) / F.col("_n")).alias("_width"),
+        F.lit(True).alias(HOT),
     )
     joined = df.join(F.broadcast(hot), key, "left")
     piece = (
-        F.when(t.isNull(), F.lit(-1))
-        .when(F.col("_width").isNull(), F.lit(0))
+        F.when(F.col(HOT).isNull(), F.lit(0))
+        .when(t.isNull(), F.lit(-1))
         .otherwise(F.floor((t - F.col("_lo")) / F.col("_width")))
     )
-    return joined.withColumn(SLICE, piece.cast("long")).drop("_lo", "_width")
+    return joined.withColumn(SLICE, piece.cast("long")).withColumn(
+        HOT, F.coalesce(F.col(HOT), F.lit(False))).drop("_lo", "_width")
 
 
 def slice_window(key: str, order) -> Window:
@@ -51,7 +56,8 @@ def with_positions(df: DataFrame, key: str, order) -> DataFrame:
 
 
 def _slice_table(df: DataFrame, key: str, **aggs: Column) -> DataFrame:
-    return df.groupBy(key, SLICE).agg(*[c.alias(n) for n, c in aggs.items()])
+    """One row per slice of a hot key."""
+    return df.filter(F.col(HOT)).groupBy(key, SLICE).agg(*[c.alias(n) for n, c in aggs.items()])
 
 
 def previous_value(df: DataFrame, key: str, order, value: str, out: str) -> DataFrame:
@@ -64,7 +70,7 @@ def previous_value(df: DataFrame, key: str, order, value: str, out: str) -> Data
     last = _slice_table(inside, key, _last=F.max_by(F.col(value), F.col(POS)))
     bridge = last.withColumn("_bridge", F.lag("_last").over(Window.partitionBy(key).orderBy(SLICE))) \
         .select(key, SLICE, "_bridge")
-    joined = inside.join(bridge, [key, SLICE], "left")
+    joined = inside.join(F.broadcast(bridge), [key, SLICE], "left")
     return joined.withColumn(out, F.when(F.col(POS) == 1, F.col("_bridge")).otherwise(F.col(out))).drop("_bridge")
 
 
@@ -76,7 +82,7 @@ def next_value(df: DataFrame, key: str, order, value: str, out: str) -> DataFram
     first = _slice_table(inside, key, _first=F.min_by(F.col(value), F.col(POS)))
     bridge = first.withColumn("_bridge", F.lead("_first").over(Window.partitionBy(key).orderBy(SLICE))) \
         .select(key, SLICE, "_bridge")
-    joined = inside.join(bridge, [key, SLICE], "left")
+    joined = inside.join(F.broadcast(bridge), [key, SLICE], "left")
     return joined.withColumn(out, F.when(F.col("_is_last"), F.col("_bridge")).otherwise(F.col(out))) \
         .drop("_bridge", "_is_last")
 
@@ -89,5 +95,5 @@ def running_sum(df: DataFrame, key: str, order, value: Column, out: str) -> Data
     before = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))) \
         .select(key, SLICE, "_offset")
-    joined = inside.join(offsets, [key, SLICE], "left")
-    return joined.withColumn(out, F.col(out) + F.col("_offset")).drop("_v", "_offset")
+    joined = inside.join(F.broadcast(offsets), [key, SLICE], "left")
+    return joined.withColumn(out, F.col(out) + F.coalesce(F.col("_offset"), F.lit(0))).drop("_v", "_offset")

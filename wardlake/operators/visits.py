@@ -133,7 +133,7 @@ def with_readmissions(visits: DataFrame, days: int = READMISSION_DAYS,
     nxt = S.next_value(flagged, "patient_id", visit_order_columns(), "is_readmission", "next_is_readmission")
     return nxt.withColumn(
         "next_is_readmission", F.coalesce(F.col("next_is_readmission"), F.lit(False))
-    ).drop(S.SLICE, S.POS)
+    ).drop(*S.HELPER_COLUMNS)
 
 
 def readmissions(encounters: DataFrame, patients: DataFrame, days: int = READMISSION_DAYS,
