@@ -64,7 +64,7 @@ def _read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, as_of, root: str,
-               style: str = "hospital") -> tuple[str, int, int] | None:
+               style: str = "hospital", source: str | None = None) -> tuple[str, int, int] | None:
     """Load one raw table into bronze table ``raw_<name>``; (path, rows, source columns) or None."""
     raw = _read_raw(spark, data_dir, name)
     if raw is None:
@@ -76,7 +76,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str, as_of, root: str,
     table = BRONZE_PREFIX + name
     path, rows = write_snapshot(bronze, table, as_of, root)
     register_table(spark, table, path, comment=f"Raw {name} as received", tags={"layer": "bronze"})
-    record_publish(spark, root, table, as_of, path, rows)
+    record_publish(spark, root, table, as_of, path, rows, source)
     return path, rows, columns
 
 
@@ -191,6 +191,7 @@ SCORE_SCHEMA = StructType([
     StructField("sla_breach_count", IntegerType()),
     StructField("checked_at", TimestampType()),
     StructField("_written_at", TimestampType()),
+    StructField("source", StringType()),
 ])
 
 REBUILD_SCHEMA = StructType([
@@ -231,7 +232,9 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     from wardlake.plans.quality import PRODUCT_CHECKS
 
     root = root or lake_root(spark)
-    done = {r["table_name"]: r["path"] for r in published_snapshots(spark, root, as_of).collect()}
+    # Only snapshots this rebuild made from the same data folder count as done.
+    source = f"rebuild:{data_dir}"
+    done = {r["table_name"]: r["path"] for r in published_snapshots(spark, root, as_of, source).collect()}
 
     sources = {}
     for name in HOSPITAL_TABLES + ["mortality"]:
@@ -241,7 +244,7 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
             sources[name] = done[table]
             continue
         loaded = load_table(spark, data_dir, name, as_of, root,
-                            style="mortality" if name == "mortality" else "hospital")
+                            style="mortality" if name == "mortality" else "hospital", source=source)
         if loaded is not None:
             sources[name] = loaded[0]
 
@@ -249,7 +252,8 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     scored = {
         r["product_name"]
         for r in read_or_empty(spark, history_path, SCORE_SCHEMA)
-        .filter(F.col("checked_at") == as_of_literal(as_of)).select("product_name").distinct().collect()
+        .filter((F.col("checked_at") == as_of_literal(as_of)) & (F.col("source") == source))
+        .select("product_name").distinct().collect()
     }
     refs = {"patients": spark.read.parquet(sources["patients"]),
             "doctors": spark.read.parquet(sources["doctors"])}
@@ -263,7 +267,7 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
             path, rows = write_snapshot(df, name, as_of, root)
             register_table(spark, name, path, comment=PRODUCT_COMMENTS.get(name),
                            tags={"domain": PRODUCT_DOMAINS.get(name, "other"), "layer": "gold"})
-            record_publish(spark, root, name, as_of, path, rows)
+            record_publish(spark, root, name, as_of, path, rows, source)
         if name in scored:
             continue
         published = spark.read.parquet(path)
@@ -276,11 +280,12 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
             *METRICS, "overall_score", "row_count", "sla_breach_count",
             as_of_literal(as_of).alias("checked_at"),
             F.current_timestamp().alias("_written_at"),
+            F.lit(source).alias("source"),
         )
         append_rows(row, history_path, SCORE_SCHEMA)
 
     history = read_or_empty(spark, history_path, SCORE_SCHEMA).filter(
-        F.col("checked_at") == as_of_literal(as_of)
+        (F.col("checked_at") == as_of_literal(as_of)) & (F.col("source") == source)
     )
     latest = history.groupBy("product_name").agg(
         F.max_by(F.struct("row_count", "overall_score"), "_written_at").alias("s")

@@ -229,9 +229,35 @@ def scorecard_rows(checks: DataFrame, as_of) -> DataFrame:
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One scorecard row per curated product."""
+    """One scorecard row per curated product.
+
+    The scorecard is written as a report snapshot, and one score row per
+    product is appended to the quality history (explicit schema) unless the
+    history already holds that product for ``as_of``. Returns the report.
+    """
+    from wardlake.plans.loading import SCORE_HISTORY, SCORE_SCHEMA
+    from wardlake.session import lake_root
+    from wardlake.sources.lake import append_rows, publish_table, read_or_empty
+
     products = build_products(spark, data_dir, as_of)
-    return scorecard_rows(product_checks(products, _refs(spark, data_dir), as_of), as_of)
+    card = scorecard_rows(product_checks(products, _refs(spark, data_dir), as_of), as_of)
+    root = lake_root(spark)
+    report = publish_table(card, "quality_scorecard", as_of, root, comment="Quality scorecard per product",
+                           tags={"layer": "report"}, stamp_column=None)
+    history_path = f"{root}/{SCORE_HISTORY}"
+    seen = read_or_empty(spark, history_path, SCORE_SCHEMA).filter(
+        (F.col("checked_at") == as_of_literal(as_of)) & (F.col("source") == data_dir)
+    ).select("product_name").distinct()
+    rows = report.join(seen, "product_name", "left_anti").select(
+        "product_name",
+        F.regexp_replace("product_name", "_", "-").alias("product_slug"),
+        F.col("product_name").alias("table_name"),
+        *Q.METRICS, "overall_score", "row_count", "sla_breach_count", "checked_at",
+        F.current_timestamp().alias("_written_at"),
+        F.lit(data_dir).alias("source"),
+    )
+    append_rows(rows, history_path, SCORE_SCHEMA)
+    return report
 
 
 def sla_breaches(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

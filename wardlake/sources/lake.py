@@ -25,6 +25,7 @@ PUBLISH_LOG_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("row_count", LongType()),
     StructField("published_at", TimestampType()),
+    StructField("source", StringType()),
 ])
 
 
@@ -71,7 +72,7 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
 
 def publish_table(df: DataFrame, name: str, as_of, root: str, comment: str | None = None,
                   tags: dict | None = None, stamp_column: str | None = "_processed_at",
-                  log: bool = True) -> DataFrame:
+                  log: bool = True, source: str | None = None) -> DataFrame:
     """Write ``df`` as the next snapshot of table ``name`` and return the published rows.
 
     ``stamp_column`` (``_processed_at`` by default) is set to ``as_of``. The row
@@ -83,7 +84,7 @@ def publish_table(df: DataFrame, name: str, as_of, root: str, comment: str | Non
     path, rows = write_snapshot(out, name, as_of, root)
     register_table(spark, name, path, comment=comment, tags=tags)
     if log:
-        record_publish(spark, root, name, as_of, path, rows)
+        record_publish(spark, root, name, as_of, path, rows, source)
     return spark.read.parquet(path)
 
 
@@ -115,20 +116,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def record_publish(spark: SparkSession, root: str, name: str, as_of, path: str, rows: int) -> None:
-    """Append one finished snapshot to the publish log."""
-    row = [(name, to_utc_datetime(as_of), path, rows, None)]
+def record_publish(spark: SparkSession, root: str, name: str, as_of, path: str, rows: int,
+                   source: str | None = None) -> None:
+    """Append one finished snapshot to the publish log, with the input it was built from."""
+    row = [(name, to_utc_datetime(as_of), path, rows, None, source)]
     entry = spark.createDataFrame(row, PUBLISH_LOG_SCHEMA).withColumn(
         "published_at", F.current_timestamp()
     )
     append_rows(entry, f"{root}/{PUBLISH_LOG}", PUBLISH_LOG_SCHEMA)
 
 
-def published_snapshots(spark: SparkSession, root: str, as_of) -> DataFrame:
-    """Snapshots already published for ``as_of``: the latest one per table."""
+def published_snapshots(spark: SparkSession, root: str, as_of, source: str | None = None) -> DataFrame:
+    """Snapshots already published for ``as_of`` from ``source``: the latest one per table."""
     log = read_or_empty(spark, f"{root}/{PUBLISH_LOG}", PUBLISH_LOG_SCHEMA)
     return (
-        log.filter(F.col("as_of") == as_of_literal(as_of))
+        log.filter((F.col("as_of") == as_of_literal(as_of)) & F.col("source").eqNullSafe(F.lit(source)))
         .groupBy("table_name")
         .agg(F.max_by(F.struct("path", "row_count"), "published_at").alias("last"))
         .select("table_name", "last.path", "last.row_count")
