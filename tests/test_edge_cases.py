@@ -241,3 +241,18 @@ def test_hot_patient_slices_match_one_window(spark, data_root):
     n1 = visits.with_readmissions(v).select("encounter_id", "is_readmission", "next_is_readmission")
     n2 = visits.with_readmissions(v, max_rows=2).select("encounter_id", "is_readmission", "next_is_readmission")
     assert n1.exceptAll(n2).count() == 0 and n2.exceptAll(n1).count() == 0
+
+
+def test_global_positions_over_many_partitions(spark):
+    """Distributed numbering equals a single-partition row_number, ties broken by the order."""
+    from pyspark.sql import Window
+
+    from wardlake.operators.sequencing import global_positions
+
+    df = spark.range(0, 5000).select((F.col("id") % 37).alias("c"), F.col("id").alias("k")).repartition(8)
+    order = [F.col("c").desc(), F.col("k").asc()]
+    got = global_positions(df, order, "pos")
+    want = df.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+    assert got.rdd.getNumPartitions() >= 1
+    assert got.exceptAll(want.select(got.columns)).count() == 0
+    assert got.agg(F.countDistinct("pos"), F.max("pos")).first() == (5000, 5000)

@@ -4,12 +4,13 @@ The per-patient sequence is a running count in (patient, time slice)
 windows, so one patient with very many prescriptions never sorts in a single
 task; per-patient totals are a grouped aggregate. Popularity is a
 grouped count (partial aggregation on the map side) whose result has one row
-per distinct medication name; only that small result is ranked.
+per distinct medication name; that result is ranked by a distributed sort
+(``sequencing.global_positions``), not in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import age_in_years, as_of_literal, days_between
@@ -53,10 +54,8 @@ def medication_popularity(prescriptions: DataFrame) -> DataFrame:
     counts = prescriptions.groupBy("medication_name").agg(
         F.count(F.lit(1)).alias("global_prescription_count")
     )
-    rank_order = Window.orderBy(
-        F.col("global_prescription_count").desc(), F.col("medication_name").asc_nulls_first()
-    )
-    return counts.withColumn("medication_popularity_rank", F.row_number().over(rank_order))
+    order = [F.col("global_prescription_count").desc(), F.col("medication_name").asc_nulls_first()]
+    return S.global_positions(counts, order, "medication_popularity_rank")
 
 
 def medication_summary(prescriptions: DataFrame, patients: DataFrame, doctors: DataFrame, as_of) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import as_of_literal, days_between, utc_date
+from wardlake.operators.sequencing import global_positions
 from wardlake.functions.text import (
     CANCELLED_STATUSES,
     COMPLETED_STATUSES,
@@ -62,7 +63,6 @@ def appointment_analytics(appointments: DataFrame, doctors: DataFrame) -> DataFr
         F.count_if("is_cancelled").cast("long").alias("cancelled_count"),
     )
     total = F.col("total_appointments")
-    rank_order = Window.orderBy(total.desc(), F.col("doctor_id").asc_nulls_first())
     doctor_cols = doctors.select(
         "doctor_id",
         F.col("first_name").alias("doctor_first_name"),
@@ -70,7 +70,8 @@ def appointment_analytics(appointments: DataFrame, doctors: DataFrame) -> DataFr
         F.col("specialty").alias("doctor_specialty"),
         "department_id",
     )
-    ranked = per_doctor.withColumn("doctor_volume_rank", F.row_number().over(rank_order))
+    ranked = global_positions(per_doctor, [total.desc(), F.col("doctor_id").asc_nulls_first()],
+                              "doctor_volume_rank")
     joined = ranked.join(doctor_cols, "doctor_id", "left")
     return joined.select(
         "doctor_id", "doctor_first_name", "doctor_last_name", "doctor_specialty", "department_id",

@@ -87,6 +87,27 @@ def next_value(df: DataFrame, key: str, order, value: str, out: str) -> DataFram
         .drop("_bridge", "_is_last")
 
 
+def global_positions(df: DataFrame, order, out: str) -> DataFrame:
+    """Add ``out``: 1, 2, ... over all rows in ``order`` (which must be a total order).
+
+    The rows are range-partitioned and sorted by Spark, numbered inside each
+    partition, and shifted by the row counts of the partitions before; those
+    counts are one row per partition, so they are broadcast. The sorted rows
+    are checkpointed to the cluster's checkpoint folder first, so both uses
+    see the same partitions.
+    """
+    mid = F.monotonically_increasing_id()
+    numbered = df.orderBy(*order).withColumns({
+        "_part": F.shiftright(mid, 33), "_local": mid.bitwiseAND(F.lit((1 << 33) - 1)),
+    }).checkpoint(eager=True)
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select("_part", "_offset")
+    return numbered.join(F.broadcast(offsets), "_part").withColumn(
+        out, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("int")
+    ).drop("_part", "_local", "_offset")
+
+
 def running_sum(df: DataFrame, key: str, order, value: Column, out: str) -> DataFrame:
     """Add ``out``: sum of ``value`` over the key's rows up to and including this one."""
     w = slice_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
