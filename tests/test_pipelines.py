@@ -108,3 +108,40 @@ def test_streams_match_batch_results(spark, data_root):
         F.count_distinct("encounter_id").alias("encounters"), F.count_distinct("patient_id").alias("patients"))
     assert counts.exceptAll(batch.select(counts.columns)).count() == 0
     assert batch.select(counts.columns).exceptAll(counts).count() == 0
+
+
+def test_csv_ingest_round_trip(spark, data_root, scratch):
+    """Header CSV with dates as text and mixed-case headers loads back to the same typed rows."""
+    from wardlake.schemas import HOSPITAL_SCHEMAS
+    from wardlake.sources.files import ingest_csv
+
+    original = read_table(spark, os.path.join(data_root, "sf0.001"), "encounters")
+    folder = _fresh(scratch)
+    text = original.select([
+        F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c.replace("_", " ").title())
+        if original.schema[c].dataType.simpleString() == "timestamp" else F.col(c).alias(c.replace("_", " ").title())
+        for c in original.columns
+    ])
+    text.write.option("header", True).csv(f"{folder}/encounters")
+    loaded = ingest_csv(spark, f"{folder}/encounters", "2025-01-15", HOSPITAL_SCHEMAS["encounters"])
+    assert loaded.select("_source_file").first()[0].endswith(".csv")
+    back = loaded.drop("_ingested_at", "_source_file")
+    assert back.columns == original.columns
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_mortality_export_round_trip(spark, data_root, scratch):
+    """A tab-separated export with spaced, mixed-case headers loads with typed counts and rates."""
+    from wardlake.operators.mortality import type_mortality
+    from wardlake.sources.files import ingest_mortality
+
+    raw = read_table(spark, os.path.join(data_root, "odd"), "mortality")
+    folder = _fresh(scratch)
+    raw.select([F.col(c).alias(c.replace("_", " ").title()) for c in raw.columns]) \
+        .write.option("header", True).option("sep", "\t").option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").csv(f"{folder}/mortality")
+    loaded = ingest_mortality(spark, f"{folder}/mortality", "2025-01-15").drop("_ingested_at", "_source_file")
+    # An empty text field and a missing one look the same in CSV; both read back as NULL.
+    expected = type_mortality(raw.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns]))
+    assert loaded.columns == expected.columns
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0

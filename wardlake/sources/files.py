@@ -74,7 +74,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
              multi_line: bool = False) -> DataFrame:
     """Header CSV with '"' as escape, in PERMISSIVE mode; all text unless a schema is given."""
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"') \
-        .option("mode", "PERMISSIVE").option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE").option("multiLine", multi_line) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -82,3 +83,46 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
 
 def text_schema(columns) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
+
+
+def _typed(df: DataFrame, schema: StructType, formats=DATE_FORMATS) -> DataFrame:
+    """Cast text columns to the declared types; timestamps try each date format in turn."""
+    cols = []
+    for field in schema.fields:
+        if field.name not in df.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        text = F.trim(F.col(field.name).cast("string"))
+        kind = field.dataType.simpleString()
+        if kind == "timestamp":
+            cols.append(parse_timestamp(text, formats).alias(field.name))
+        elif kind == "date":
+            cols.append(parse_timestamp(text, formats).cast("date").alias(field.name))
+        elif kind == "string":
+            cols.append(F.col(field.name).alias(field.name))
+        else:
+            cols.append(text.try_cast(field.dataType).alias(field.name))
+    extra = [c for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*cols, *extra)
+
+
+def ingest_csv(spark: SparkSession, path: str, as_of, schema: StructType | None = None,
+               multi_line: bool = False) -> DataFrame:
+    """One header CSV (file or folder) as a stamped table.
+
+    Names are normalised (trimmed, lower-case, space, '-' and '.' to '_'); with a
+    declared ``schema`` every column is typed from text (dates by the first
+    matching format, anything unparseable becomes NULL) and missing columns
+    are NULL. Rows gain ``_ingested_at`` = ``as_of`` and ``_source_file``.
+    """
+    raw = normalize_columns(read_csv(spark, path, multi_line=multi_line))
+    typed = _typed(raw, schema) if schema is not None else raw
+    return stamp_ingest(typed, as_of)
+
+
+def ingest_mortality(spark: SparkSession, path: str, as_of) -> DataFrame:
+    """The tab-separated mortality export as a stamped table with counts and rates typed."""
+    from wardlake.operators.mortality import type_mortality
+
+    raw = normalize_columns(read_csv(spark, path, sep="\t"), style="mortality")
+    return stamp_ingest(type_mortality(raw), as_of)
