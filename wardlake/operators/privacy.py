@@ -262,17 +262,15 @@ def _risk_level(value_findings: F.Column, name_hits: F.Column) -> F.Column:
 
 def _risk_row(df: DataFrame, table_name: str, patterns=PHI_VALUE_PATTERNS) -> DataFrame:
     row, pairs = _value_scan_row(df, patterns)
-    findings = F.lit(0)
-    for i in range(len(pairs)):
-        findings = findings + F.when(F.col(f"h{i}") > 0, 1).otherwise(0)
+    findings = " + ".join(f"CASE WHEN h{i} > 0 THEN 1 ELSE 0 END" for i in range(len(pairs))) or "0"
     names = len(column_name_hits(df.columns))
-    return row.select(
-        F.lit(table_name).alias("table_name"),
-        findings.cast("int").alias("value_findings"),
-        F.lit(names).cast("int").alias("name_hits"),
-        F.lit(len(df.columns)).cast("int").alias("all_columns"),
-        F.lit(len(string_columns(df))).cast("int").alias("string_columns"),
-        F.col("rows_with_phi").cast("long").alias("rows_with_phi"),
+    return row.selectExpr(
+        f"{_sql_literal(table_name)} AS table_name",
+        f"CAST({findings} AS INT) AS value_findings",
+        f"CAST({names} AS INT) AS name_hits",
+        f"CAST({len(df.columns)} AS INT) AS all_columns",
+        f"CAST({len(string_columns(df))} AS INT) AS string_columns",
+        "CAST(rows_with_phi AS BIGINT) AS rows_with_phi",
     )
 
 

@@ -36,6 +36,7 @@ from wardlake.sources.lake import (
     published_snapshots,
     read_or_empty,
     record_publish,
+    record_publishes,
     register_table,
     write_snapshot,
 )
@@ -64,7 +65,8 @@ def _read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, as_of, root: str,
-               style: str = "hospital", source: str | None = None) -> tuple[str, int, int] | None:
+               style: str = "hospital", source: str | None = None,
+               log: bool = True) -> tuple[str, int, int] | None:
     """Load one raw table into bronze table ``raw_<name>``; (path, rows, source columns) or None."""
     raw = _read_raw(spark, data_dir, name)
     if raw is None:
@@ -76,21 +78,31 @@ def load_table(spark: SparkSession, data_dir: str, name: str, as_of, root: str,
     table = BRONZE_PREFIX + name
     path, rows = write_snapshot(bronze, table, as_of, root)
     register_table(spark, table, path, comment=f"Raw {name} as received", tags={"layer": "bronze"})
-    record_publish(spark, root, table, as_of, path, rows, source)
+    if log:
+        record_publish(spark, root, table, as_of, path, rows, source)
     return path, rows, columns
 
 
 def load_tables(spark: SparkSession, data_dir: str, tables, as_of=DEFAULT_AS_OF,
-                root: str | None = None) -> DataFrame:
-    """Load each raw table and report rows read and written and source columns."""
+                root: str | None = None, parallel_tables: int = 4) -> DataFrame:
+    """Load each raw table and report rows read and written and source columns.
+
+    Tables load as up to ``parallel_tables`` concurrent Spark jobs, each into its
+    own new snapshot folder; their publish-log entries are appended afterwards
+    in one write.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = root or lake_root(spark)
-    report = []
-    for name in tables:
-        loaded = load_table(spark, data_dir, name, as_of, root,
-                            style="mortality" if name == "mortality" else "hospital")
-        if loaded is not None:
-            _, rows, columns = loaded
-            report.append((name, rows, rows, columns))
+
+    def one(name):
+        return name, load_table(spark, data_dir, name, as_of, root,
+                                style="mortality" if name == "mortality" else "hospital", log=False)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        results = [(n, r) for n, r in pool.map(one, tables) if r is not None]
+    record_publishes(spark, root, [(BRONZE_PREFIX + n, as_of, r[0], r[1], None) for n, r in results])
+    report = [(n, r[1], r[1], r[2]) for n, r in results]
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 
@@ -142,40 +154,55 @@ def classify_records(df: DataFrame) -> DataFrame:
     ).drop("_copy")
 
 
-def quarantine_table(df: DataFrame, name: str, as_of, root: str) -> str:
-    """Write the validated rows of one table partitioned by reason; register the clean and
-    quarantined parts as ``clean_<name>`` and ``quarantine_<name>``; return the folder."""
+def quarantine_table(df: DataFrame, name: str, as_of, root: str) -> tuple[str, dict]:
+    """Write the validated rows of one table partitioned by clean/quarantine; register the
+    parts as ``clean_<name>`` and ``quarantine_<name>``; return the folder and the rows per
+    reason, counted while writing."""
     spark = df.sparkSession
     classified = classify_records(df).withColumn(
         "_part", F.when(F.col("_reason") == "kept", "clean").otherwise("quarantine")
     )
-    path, _ = write_snapshot(classified, f"validated_{name}", as_of, root, partition_by=["_part"])
+    metrics = {r: F.count_if(F.col("_reason") == r) for r in QUARANTINE_REASONS}
+    path, _, counts = write_snapshot(classified, f"validated_{name}", as_of, root,
+                                     partition_by=["_part"], metrics=metrics)
     clean_schema = df.schema
     quarantine_schema = classified.drop("_part").schema
     register_table(spark, f"clean_{name}", f"{path}/_part=clean", schema=clean_schema,
                    comment=f"{name} with one row per record id", tags={"layer": "silver"})
     register_table(spark, f"quarantine_{name}", f"{path}/_part=quarantine", schema=quarantine_schema,
                    comment=f"Quarantined {name} rows with their reason", tags={"layer": "quarantine"})
-    return path
+    return path, counts
+
+
+QUARANTINE_REPORT_SCHEMA = StructType([
+    StructField("table_name", StringType()),
+    StructField("reason", StringType()),
+    StructField("row_count", LongType()),
+])
 
 
 def duplicate_record_quarantine(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                                tables=HOSPITAL_TABLES) -> DataFrame:
-    """Validate each raw table by record id and report rows per table and reason."""
+                                tables=HOSPITAL_TABLES, parallel_tables: int = 4) -> DataFrame:
+    """Validate each raw table by record id and report rows per table and reason.
+
+    Tables are independent, so up to ``parallel_tables`` of them are submitted
+    as concurrent Spark jobs; each writes its own new snapshot folder.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     root = lake_root(spark)
-    parts = []
-    for name in tables:
+
+    def one(name):
         df = _read_raw(spark, data_dir, name)
         if df is None:
-            continue
-        path = quarantine_table(df, name, as_of, root)
-        written = spark.read.parquet(path)
-        parts.append(written.groupBy("_reason").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            return []
+        _, counts = quarantine_table(df, name, as_of, root)
+        return [(name, reason, int(n)) for reason, n in counts.items() if n]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        results = list(pool.map(one, tables))
+    rows = [r for part in results for r in part]
+    return spark.createDataFrame(rows, QUARANTINE_REPORT_SCHEMA)
 
 
 # -- full rebuild ---------------------------------------------------------------------------------

@@ -88,17 +88,26 @@ def publish_table(df: DataFrame, name: str, as_of, root: str, comment: str | Non
     return spark.read.parquet(path)
 
 
-def write_snapshot(df: DataFrame, name: str, as_of, root: str, partition_by=None) -> tuple[str, int]:
-    """Write ``df`` to a new snapshot folder; return the folder and the rows written."""
+def write_snapshot(df: DataFrame, name: str, as_of, root: str, partition_by=None,
+                   metrics: dict | None = None) -> tuple[str, int] | tuple[str, int, dict]:
+    """Write ``df`` to a new snapshot folder; return the folder and the rows written.
+
+    ``metrics`` (name -> aggregate Column) are observed during the same write
+    and returned as a third element.
+    """
     from pyspark.sql import Observation
 
     path = snapshot_path(root, name, as_of)
     observed = Observation(f"write_{name}_{uuid.uuid4().hex[:8]}")
-    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write
+    extra = [c.alias(k) for k, c in (metrics or {}).items()]
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows"), *extra).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return path, int(observed.get["rows"])
+    values = observed.get
+    if metrics:
+        return path, int(values["rows"]), {k: values[k] for k in metrics}
+    return path, int(values["rows"])
 
 
 def append_rows(df: DataFrame, path: str, schema: StructType | None = None) -> None:
@@ -119,11 +128,16 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def record_publish(spark: SparkSession, root: str, name: str, as_of, path: str, rows: int,
                    source: str | None = None) -> None:
     """Append one finished snapshot to the publish log, with the input it was built from."""
-    row = [(name, to_utc_datetime(as_of), path, rows, None, source)]
-    entry = spark.createDataFrame(row, PUBLISH_LOG_SCHEMA).withColumn(
-        "published_at", F.current_timestamp()
-    )
-    append_rows(entry, f"{root}/{PUBLISH_LOG}", PUBLISH_LOG_SCHEMA)
+    record_publishes(spark, root, [(name, as_of, path, rows, source)])
+
+
+def record_publishes(spark: SparkSession, root: str, entries) -> None:
+    """Append finished snapshots (name, as_of, path, rows, source) to the publish log in one write."""
+    if not entries:
+        return
+    rows = [(n, to_utc_datetime(a), p, r, None, s) for n, a, p, r, s in entries]
+    log = spark.createDataFrame(rows, PUBLISH_LOG_SCHEMA).withColumn("published_at", F.current_timestamp())
+    append_rows(log, f"{root}/{PUBLISH_LOG}", PUBLISH_LOG_SCHEMA)
 
 
 def published_snapshots(spark: SparkSession, root: str, as_of, source: str | None = None) -> DataFrame:
