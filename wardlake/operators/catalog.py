@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import as_of_literal
+from wardlake.session import cut_lineage
 
 MAX_PAGE = 100
 DEFAULT_PAGE = 20
@@ -484,10 +485,10 @@ def lineage_graph(edges: DataFrame, max_depth: int = 16) -> DataFrame:
     for _ in range(max_depth):
         step = frontier.join(e.select(F.col("target").alias("ancestor"), F.col("source").alias("next")), "ancestor") \
             .select("node", F.col("next").alias("ancestor")).distinct()
-        new = step.join(pairs, ["node", "ancestor"], "left_anti").checkpoint(eager=True)
+        new = cut_lineage(step.join(pairs, ["node", "ancestor"], "left_anti"))
         if new.isEmpty():
             break
-        pairs = pairs.unionByName(new).checkpoint(eager=True)
+        pairs = cut_lineage(pairs.unionByName(new))
         frontier = new
     nodes = e.select(F.col("source").alias("node")).union(e.select(F.col("target").alias("node"))).distinct()
     roots = nodes.join(e.select(F.col("target").alias("node")), "node", "left_anti")
@@ -507,10 +508,11 @@ def _least_depth(e: DataFrame, roots: DataFrame, max_depth: int) -> DataFrame:
     frontier = roots.select("node")
     for level in range(1, max_depth + 1):
         nxt = frontier.join(e.select(F.col("source").alias("node"), "target"), "node") \
-            .select(F.col("target").alias("node")).distinct().join(seen, "node", "left_anti").checkpoint(eager=True)
+            .select(F.col("target").alias("node")).distinct().join(seen, "node", "left_anti")
+        nxt = cut_lineage(nxt)
         if nxt.isEmpty():
             break
-        seen = seen.unionByName(nxt.select("node", F.lit(level).alias("depth"))).checkpoint(eager=True)
+        seen = cut_lineage(seen.unionByName(nxt.select("node", F.lit(level).alias("depth"))))
         frontier = nxt
     return seen
 

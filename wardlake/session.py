@@ -64,3 +64,15 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return the checkpointed frame.
+
+    Iterative jobs call this each round so their plans stay short and a lost
+    executor does not replay earlier rounds. A session without a checkpoint
+    folder gets ``df`` back unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
