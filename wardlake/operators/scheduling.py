@@ -109,6 +109,15 @@ def no_show_by_weekday_hour(appointments: DataFrame) -> DataFrame:
     )
 
 
+def _empty(spark, ddl: str) -> DataFrame:
+    """An empty frame with the columns of ``ddl``, planned without any Python rows."""
+    from pyspark.sql.types import StructType
+
+    from wardlake.session import literal_rows
+
+    return literal_rows(spark, [], StructType.fromDDL(ddl))
+
+
 def provider_directory(doctors: DataFrame, as_of, encounters: DataFrame | None = None,
                        appointments: DataFrame | None = None,
                        departments: DataFrame | None = None) -> DataFrame:
@@ -127,10 +136,8 @@ def provider_directory(doctors: DataFrame, as_of, encounters: DataFrame | None =
             F.count_distinct("encounter_type").alias("encounter_type_count"),
         )
     else:
-        enc = spark.createDataFrame(
-            [], "doctor_id long, unique_patient_count long, total_encounters long, "
-                "first_encounter_date timestamp, last_encounter_date timestamp, encounter_type_count long"
-        )
+        enc = _empty(spark, "doctor_id long, unique_patient_count long, total_encounters long, "
+                            "first_encounter_date timestamp, last_encounter_date timestamp, encounter_type_count long")
     if appointments is not None:
         status = F.col("status")
         appt = appointments.groupBy("doctor_id").agg(
@@ -139,11 +146,11 @@ def provider_directory(doctors: DataFrame, as_of, encounters: DataFrame | None =
             F.avg(status_in(status, DIRECTORY_COMPLETED_STATUSES).cast("double")).alias("cp"),
         )
     else:
-        appt = spark.createDataFrame([], "doctor_id long, total_appointments long, ns double, cp double")
+        appt = _empty(spark, "doctor_id long, total_appointments long, ns double, cp double")
     if departments is not None:
         dept = departments.select("department_id", "department_name")
     else:
-        dept = spark.createDataFrame([], "department_id long, department_name string")
+        dept = _empty(spark, "department_id long, department_name string")
 
     joined = (
         doctors.join(enc, "doctor_id", "left")

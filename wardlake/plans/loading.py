@@ -29,7 +29,7 @@ from wardlake.operators.mortality import type_mortality
 from wardlake.operators.quality import METRICS, run_checks, scorecard
 from wardlake.plans import DEFAULT_AS_OF
 from wardlake.schemas import HOSPITAL_TABLES
-from wardlake.session import lake_root
+from wardlake.session import lake_root, literal_rows
 from wardlake.sources.files import normalize_columns, stamp_ingest
 from wardlake.sources.lake import (
     append_rows,
@@ -103,7 +103,7 @@ def load_tables(spark: SparkSession, data_dir: str, tables, as_of=DEFAULT_AS_OF,
         results = [(n, r) for n, r in pool.map(one, tables) if r is not None]
     record_publishes(spark, root, [(BRONZE_PREFIX + n, as_of, r[0], r[1], None) for n, r in results])
     report = [(n, r[1], r[1], r[2]) for n, r in results]
-    return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
+    return literal_rows(spark, report, LOAD_REPORT_SCHEMA)
 
 
 def load_hospital_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -202,7 +202,7 @@ def duplicate_record_quarantine(spark: SparkSession, data_dir: str, as_of=DEFAUL
     with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
         results = list(pool.map(one, tables))
     rows = [r for part in results for r in part]
-    return spark.createDataFrame(rows, QUARANTINE_REPORT_SCHEMA)
+    return literal_rows(spark, rows, QUARANTINE_REPORT_SCHEMA)
 
 
 # -- full rebuild ---------------------------------------------------------------------------------

@@ -41,9 +41,12 @@ def publish_product(df: DataFrame, name: str, as_of, root: str | None = None) ->
     """Publish ``df`` as product ``name`` for ``as_of`` and return the published rows
     without the ``_processed_at`` stamp."""
     root = root or lake_root(df.sparkSession)
+    # Single-product jobs do not resume, so they skip the publish log; the
+    # full rebuild records its own snapshots.
     published = publish_table(
         df, name, as_of, root,
         comment=PRODUCT_COMMENTS.get(name),
         tags={"domain": PRODUCT_DOMAINS.get(name, "other"), "layer": "gold"},
+        log=False,
     )
     return published.drop("_processed_at")

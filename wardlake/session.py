@@ -66,6 +66,31 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def literal_rows(spark: SparkSession, rows, schema):
+    """A small DataFrame of ``rows`` (tuples in ``schema`` order) built from literals.
+
+    For reports and log entries of a few rows: the rows become one literal
+    expression in the plan, so no Python worker is started to serialise them.
+    """
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    from wardlake.functions.dates import as_of_literal
+
+    def lit(value, kind):
+        if isinstance(value, _dt.datetime):
+            return as_of_literal(value).cast(kind)
+        return F.lit(value).cast(kind)
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [
+        F.struct(*[lit(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the checkpointed frame.
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from pyspark.errors import AnalysisException
 
 from wardlake.functions.dates import as_of_literal, as_of_tag, to_utc_datetime
+from wardlake.session import literal_rows
 
 PUBLISH_LOG = "_publish_log"
 PUBLISH_LOG_SCHEMA = StructType([
@@ -122,7 +123,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, [], schema)
 
 
 def record_publish(spark: SparkSession, root: str, name: str, as_of, path: str, rows: int,
@@ -136,7 +137,7 @@ def record_publishes(spark: SparkSession, root: str, entries) -> None:
     if not entries:
         return
     rows = [(n, to_utc_datetime(a), p, r, None, s) for n, a, p, r, s in entries]
-    log = spark.createDataFrame(rows, PUBLISH_LOG_SCHEMA).withColumn("published_at", F.current_timestamp())
+    log = literal_rows(spark, rows, PUBLISH_LOG_SCHEMA).withColumn("published_at", F.current_timestamp())
     append_rows(log, f"{root}/{PUBLISH_LOG}", PUBLISH_LOG_SCHEMA)
 
 
