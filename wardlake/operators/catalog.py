@@ -40,19 +40,15 @@ BADGES = [(90, "Excellent"), (70, "Good"), (50, "Fair")]
 BADGE_FLOOR = "Poor"
 
 
-def _one_row_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def page_of(df: DataFrame, order, page: int = 1, limit: int = DEFAULT_PAGE) -> DataFrame:
     """One page of ``df`` in ``order`` with the filtered ``total`` and ``total_pages`` on each row."""
     limit = max(1, min(int(limit), MAX_PAGE))
     page = max(1, int(page))
-    total = df.agg(F.count(F.lit(1)).alias("total")).withColumn(
+    total = df.select(F.count(F.lit(1))).scalar()
+    rows = df.orderBy(*order).offset((page - 1) * limit).limit(limit)
+    return rows.withColumn("total", total).withColumn(
         "total_pages", F.ceil(F.col("total") / F.lit(limit)).cast("long")
     )
-    rows = df.orderBy(*order).offset((page - 1) * limit).limit(limit)
-    return _one_row_key(rows).join(F.broadcast(_one_row_key(total)), "_one").drop("_one")
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
@@ -185,18 +181,18 @@ def trending_products(c: dict, as_of, days: int = 30, k: int = 10) -> DataFrame:
 
 
 def review_summary(reviews: DataFrame, users: DataFrame, page: int = 1, limit: int = DEFAULT_PAGE) -> DataFrame:
-    """Per product: review count, mean rating and one page of reviews (newest first) with authors."""
+    """Per product: review count, mean rating and one page of reviews (newest first) with authors.
+
+    The counts are a grouped aggregate; the page is a per-product ``row_number``
+    filter, which Spark limits per group on the map side.
+    """
     limit = max(1, min(int(limit), MAX_PAGE))
-    stats = Window.partitionBy("product_id")
     order = Window.partitionBy("product_id").orderBy(F.col("created_at").desc(), F.col("id"))
     authors = users.select(F.col("id").alias("user_id"), F.col("name").alias("author_name"))
-    rows = reviews.withColumns({
-        "review_count": F.count(F.lit(1)).over(stats),
-        "avg_rating": F.avg("rating").over(stats),
-        "_pos": F.row_number().over(order),
-    })
     lo, hi = (page - 1) * limit, page * limit
-    return rows.filter((F.col("_pos") > lo) & (F.col("_pos") <= hi)).join(authors, "user_id", "left").select(
+    paged = reviews.withColumn("_pos", F.row_number().over(order)).filter(F.col("_pos") <= hi) \
+        .filter(F.col("_pos") > lo)
+    return paged.join(review_stats(reviews), "product_id").join(authors, "user_id", "left").select(
         "product_id", "review_count", "avg_rating", F.col("_pos").alias("position"), "id", "user_id",
         "author_name", "rating", "comment", "created_at")
 
@@ -580,12 +576,12 @@ def governance_kpis(c: dict, as_of, active_days: int = 30) -> DataFrame:
     day = F.to_date(t)
     since = t - F.expr(f"INTERVAL {int(active_days)} DAYS")
     breaches = evaluate_slas(c["scores"], c["slas"]).filter(F.col("is_breached"))
-    platform = (
-        c["products"].agg(F.count(F.lit(1)).alias("products")).withColumn("_one", F.lit(1))
-        .join(c["users"].agg(F.count(F.lit(1)).alias("users")).withColumn("_one", F.lit(1)), "_one")
-        .join(c["requests"].agg(F.count_if(F.to_date("created_at") == day).alias("requests_today"))
-              .withColumn("_one", F.lit(1)), "_one")
-        .join(breaches.agg(F.count(F.lit(1)).alias("sla_breaches")).withColumn("_one", F.lit(1)), "_one")
+    # Each platform figure is a one-row scalar subquery over its own table.
+    platform = c["products"].sparkSession.range(1).select(
+        c["products"].select(F.count(F.lit(1))).scalar().alias("products"),
+        c["users"].select(F.count(F.lit(1))).scalar().alias("users"),
+        c["requests"].select(F.count_if(F.to_date("created_at") == day)).scalar().alias("requests_today"),
+        breaches.select(F.count(F.lit(1))).scalar().alias("sla_breaches"),
     )
     platform_long = platform.select(F.lit("platform").alias("scope"), F.lit(None).cast("string").alias("subject_id"),
                                     F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
