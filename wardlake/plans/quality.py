@@ -193,8 +193,13 @@ def build_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> d
         "deidentified_cohorts": lambda: R.deidentified_cohorts(spark, data_dir, as_of, publish=False),
         "cdc_mortality_analysis": lambda: R.cdc_mortality_analysis(spark, data_dir, as_of, publish=False),
     }
+    from concurrent.futures import ThreadPoolExecutor
+
     stamp = as_of_literal(as_of)
-    return {name: make().withColumn("_processed_at", stamp) for name, make in builders.items()}
+    # Plans are independent; building them concurrently overlaps their analysis.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        built = dict(zip(builders, pool.map(lambda make: make(), builders.values())))
+    return {name: df.withColumn("_processed_at", stamp) for name, df in built.items()}
 
 
 def product_checks(products: dict[str, DataFrame], refs: dict[str, DataFrame], as_of,
