@@ -29,6 +29,16 @@ PHI_VALUE_PATTERNS = [
     ("credit_card", r"\b\d{4}[-\s]?\d{4}[-\s]?\d{4}[-\s]?\d{4}\b"),
 ]
 
+# A character each value pattern cannot match without; checking for it first
+# lets most values skip the regular expression.
+PHI_REQUIRED_CHARACTER = {
+    "ssn": "-",
+    "email": "@",
+    "zip_full": "-",
+    "ip_address": ".",
+    "date_mdyhms": "/",
+}
+
 # Column-name patterns for identifier-like columns (case-insensitive, unanchored):
 # label and pattern.
 PHI_NAME_PATTERNS = [

@@ -18,6 +18,7 @@ from wardlake.functions.privacy import (
     IDENTIFIER_COLUMNS,
     LOCATION_COLUMNS,
     PHI_NAME_PATTERNS,
+    PHI_REQUIRED_CHARACTER,
     PHI_VALUE_PATTERNS,
     age_band,
     coarse_zip,
@@ -212,10 +213,14 @@ def _value_scan_row(df: DataFrame, patterns=PHI_VALUE_PATTERNS) -> tuple[DataFra
     # Each regular expression runs once per value: the match flags are
     # projected first and the aggregation only counts them. The expressions
     # are written as SQL text so a wide table plans in one call.
-    flag_exprs = [
-        f"coalesce({_ident(c)} rlike {_sql_literal(rx)}, false) AS h{i}"
-        for i, (c, _, rx) in enumerate(pairs)
-    ]
+    def flag(column, label, rx):
+        test = f"{_ident(column)} rlike {_sql_literal(rx)}"
+        needed = PHI_REQUIRED_CHARACTER.get(label)
+        if needed:
+            test = f"instr({_ident(column)}, {_sql_literal(needed)}) > 0 AND {test}"
+        return f"coalesce({test}, false)"
+
+    flag_exprs = [f"{flag(c, label, rx)} AS h{i}" for i, (c, label, rx) in enumerate(pairs)]
     flags = df.selectExpr(*flag_exprs) if flag_exprs else df.selectExpr("false AS h_none")
     count_exprs = [f"count_if(h{i}) AS h{i}" for i in range(len(pairs))]
     any_match = " OR ".join(f"h{i}" for i in range(len(pairs))) or "false"
