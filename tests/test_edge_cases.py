@@ -256,3 +256,20 @@ def test_global_positions_over_many_partitions(spark):
     assert got.rdd.getNumPartitions() >= 1
     assert got.exceptAll(want.select(got.columns)).count() == 0
     assert got.agg(F.countDistinct("pos"), F.max("pos")).first() == (5000, 5000)
+
+
+def test_conform_renames_and_derives(spark):
+    """Source-named columns (made up for the test) become the canonical ones."""
+    from wardlake.operators.conform import conform
+
+    enc = spark.createDataFrame([(1, 7, ts(2020, 1, 1))], "encounter_id long, attending_doctor_id long, admit_date timestamp")
+    assert conform(enc, "encounters").columns == ["encounter_id", "doctor_id", "encounter_date"]
+    claims = spark.createDataFrame([(1, "Denied", ts(2020, 1, 2))], "claim_id long, status string, claim_date timestamp")
+    row = conform(claims, "insurance_claims").first()
+    assert row.claim_status == "Denied" and row.submitted_date == row.claim_date
+    beds = spark.createDataFrame([("A", "Yes"), ("B", "No")], "bed_label string, is_occupied string")
+    assert [r.status for r in conform(beds, "rooms_beds").orderBy("bed_label").collect()] == ["occupied", "available"]
+    bills = conform(spark.createDataFrame([(1,)], "billing_id long"), "billing")
+    assert bills.schema["service_date"].dataType.simpleString() == "timestamp"
+    canonical = spark.createDataFrame([(1, ts(2020, 1, 1))], "encounter_id long, encounter_date timestamp")
+    assert conform(canonical, "encounters").columns == canonical.columns
