@@ -145,3 +145,21 @@ def test_mortality_export_round_trip(spark, data_root, scratch):
     expected = type_mortality(raw.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in raw.columns]))
     assert loaded.columns == expected.columns
     assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+
+
+def test_alert_stream_restart_never_repeats(spark, data_root, scratch):
+    """Repeats of an alerted result arriving in a later file, after a restart, raise nothing new."""
+    from wardlake.operators.labs import with_lab_flags
+
+    labs = read_table(spark, os.path.join(data_root, "sf0.01"), "lab_results")
+    critical = with_lab_flags(labs).filter("is_critical").select(labs.columns)
+    first, second = critical.randomSplit([0.5, 0.5], seed=3)
+    landing = os.path.join(_fresh(scratch), "labs")
+    first.write.parquet(os.path.join(landing, "f1"))
+    run = _fresh(scratch)
+    J.critical_lab_alerts(spark, f"{landing}/*", f"{run}/sink", f"{run}/ckpt")
+    first.unionByName(second).write.parquet(os.path.join(landing, "f2"))
+    J.critical_lab_alerts(spark, f"{landing}/*", f"{run}/sink", f"{run}/ckpt")
+    alerts = spark.read.parquet(f"{run}/sink")
+    ids = critical.select("lab_result_id").distinct().count()
+    assert alerts.count() == ids == alerts.select("lab_result_id").distinct().count()
