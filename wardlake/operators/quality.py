@@ -20,7 +20,6 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
-    NumericType,
     ShortType,
     StringType,
     StructField,
@@ -394,6 +393,3 @@ def approx_profile_columns(df: DataFrame, rsd: float = 0.02, accuracy: int = 10_
         )
     return stats.selectExpr(f"inline(array({', '.join(rows)}))")
 
-
-def is_numeric(kind) -> bool:
-    return isinstance(kind, NumericType)
