@@ -158,10 +158,15 @@ def stay_and_age(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def _visit_summary_rows(patients: DataFrame, encounters: DataFrame, diagnoses: DataFrame,
-                        procedures: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+                        procedures: DataFrame, days: int = READMISSION_DAYS,
+                        with_next: bool = False) -> DataFrame:
     # The encounter row carries its own diagnosis code; the product reports the
     # one chosen from the diagnoses table instead.
-    visits = with_readmissions(patient_visits(encounters.drop("primary_diagnosis_code"), patients), days)
+    visits = patient_visits(encounters.drop("primary_diagnosis_code"), patients)
+    if with_next:
+        visits = with_readmissions(visits, days)
+    else:
+        visits = _flag_readmissions(visits, days, S.DEFAULT_MAX_ROWS).drop(*S.HELPER_COLUMNS)
     children = encounter_children(diagnoses, procedures)
     joined = visits.join(children, "encounter_id", "left")
     return joined.filter(
@@ -192,7 +197,7 @@ def patient_visit_summary(patients: DataFrame, encounters: DataFrame, diagnoses:
 def readmission_rate_by_diagnosis(patients: DataFrame, encounters: DataFrame, diagnoses: DataFrame,
                                   procedures: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Share of index visits followed by a readmission, per primary diagnosis code."""
-    rows = _visit_summary_rows(patients, encounters, diagnoses, procedures, days)
+    rows = _visit_summary_rows(patients, encounters, diagnoses, procedures, days, with_next=True)
     stay = days_between(F.col("encounter_date"), F.col("discharge_date"))
     agg = rows.groupBy("primary_diagnosis_code").agg(
         F.count(F.lit(1)).alias("encounters"),
