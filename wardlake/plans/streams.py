@@ -25,12 +25,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def stream_ingest_hospital_files(spark: SparkSession, data_dir: str, tables=HOSPITAL_TABLES) -> DataFrame:
-    """Ingest every raw hospital table as a stream; report bronze rows per table."""
+    """Ingest every raw hospital table as a stream; report bronze rows per table.
+
+    The table streams run side by side; the job waits until each has taken in
+    every file present.
+    """
     run = new_run_folder(spark, "stream_ingest")
-    parts = []
+    started = []
     for name in tables:
         sink = f"{run}/bronze/{name}"
-        J.ingest_files(spark, table_path(data_dir, name), name, sink, f"{run}/checkpoints/{name}")
+        query = J.ingest_files(spark, table_path(data_dir, name), name, sink, f"{run}/checkpoints/{name}",
+                               wait=False)
+        started.append((name, sink, query))
+    parts = []
+    for name, sink, query in started:
+        query.awaitTermination()
         parts.append(spark.read.parquet(sink).agg(F.count(F.lit(1)).alias("rows_written"))
                      .select(F.lit(name).alias("table_name"), "rows_written"))
     out = parts[0]

@@ -56,10 +56,12 @@ def _run(query: StreamingQuery, once: bool) -> StreamingQuery:
 
 
 def ingest_files(spark: SparkSession, source: str, table: str, sink: str, checkpoint: str,
-                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = None,
+                 wait: bool = True) -> StreamingQuery:
     """Append each arriving file's rows to the bronze folder ``sink``, exactly once.
 
     Rows carry ``_source_file`` and ``_ingested_at`` (the batch's processing time).
+    With ``wait`` false the started query is returned at once.
     """
     stream = normalize_columns(read_arrivals(spark, source, table, max_files_per_trigger))
     stamped = stream.withColumns({
@@ -74,7 +76,7 @@ def ingest_files(spark: SparkSession, source: str, table: str, sink: str, checkp
         .queryName(f"ingest_{table}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _run(writer.start(), available_now)
+    return _run(writer.start(), available_now and wait)
 
 
 ALERT_COLUMNS = ["lab_result_id", "encounter_id", "patient_id", "test_name", "result_numeric", "test_date"]
