@@ -10,6 +10,7 @@ history gains a row only for products that do not have one yet.
 from __future__ import annotations
 
 import logging
+import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -248,13 +249,16 @@ def _product_builders(spark, sources, as_of):
 
 
 def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                         root: str | None = None, products=None) -> DataFrame:
+                         root: str | None = None, products=None, parallel_products: int = 4) -> DataFrame:
     """Load raw tables, build, publish and score every curated product for ``as_of``.
 
     Safe to start again after a stop: bronze tables and products already in
     the publish log for ``as_of`` are re-registered, not rebuilt, and a score
-    row is appended only for products without one for ``as_of``.
+    row is appended only for products without one for ``as_of``. Products are
+    built as up to ``parallel_products`` concurrent Spark jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from wardlake.plans.publishing import PRODUCT_COMMENTS, PRODUCT_DOMAINS
     from wardlake.plans.quality import PRODUCT_CHECKS
 
@@ -285,22 +289,38 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     refs = {"patients": spark.read.parquet(sources["patients"]),
             "doctors": spark.read.parquet(sources["doctors"])}
     builders = _product_builders(spark, sources, as_of)
-    for name in products or list(builders):
+    wanted = list(products or builders)
+    log_lock = threading.Lock()
+
+    def publish(name):
         if name in done:
             register_table(spark, name, done[name], comment=PRODUCT_COMMENTS.get(name))
-            path = done[name]
-        else:
-            df = builders[name]().withColumn("_processed_at", as_of_literal(as_of))
-            path, rows = write_snapshot(df, name, as_of, root)
-            register_table(spark, name, path, comment=PRODUCT_COMMENTS.get(name),
-                           tags={"domain": PRODUCT_DOMAINS.get(name, "other"), "layer": "gold"})
+            return name, done[name]
+        df = builders[name]().withColumn("_processed_at", as_of_literal(as_of))
+        path, rows = write_snapshot(df, name, as_of, root)
+        register_table(spark, name, path, comment=PRODUCT_COMMENTS.get(name),
+                       tags={"domain": PRODUCT_DOMAINS.get(name, "other"), "layer": "gold"})
+        with log_lock:
+            # Appends to the log folder are serialised; each finished product is
+            # recorded at once, so a restart skips it.
             record_publish(spark, root, name, as_of, path, rows, source)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_products)) as pool:
+        paths = dict(pool.map(publish, wanted))
+
+    # All missing score rows are computed in one job and appended in one write.
+    cards = []
+    for name in wanted:
         if name in scored:
             continue
-        published = spark.read.parquet(path)
-        checks = run_checks(published, PRODUCT_CHECKS.get(name, []), refs, as_of)
-        card = scorecard(checks.select(F.lit(name).alias("product"), "*"))
-        row = card.select(
+        checks = run_checks(spark.read.parquet(paths[name]), PRODUCT_CHECKS.get(name, []), refs, as_of)
+        cards.append(checks.select(F.lit(name).alias("product"), "*"))
+    if cards:
+        all_checks = cards[0]
+        for part in cards[1:]:
+            all_checks = all_checks.unionByName(part)
+        rows = scorecard(all_checks).select(
             F.col("product").alias("product_name"),
             F.regexp_replace(F.col("product"), "_", "-").alias("product_slug"),
             F.col("product").alias("table_name"),
@@ -309,7 +329,7 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
             F.current_timestamp().alias("_written_at"),
             F.lit(source).alias("source"),
         )
-        append_rows(row, history_path, SCORE_SCHEMA)
+        append_rows(rows, history_path, SCORE_SCHEMA)
 
     history = read_or_empty(spark, history_path, SCORE_SCHEMA).filter(
         (F.col("checked_at") == as_of_literal(as_of)) & (F.col("source") == source)
