@@ -267,17 +267,23 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     source = f"rebuild:{data_dir}"
     done = {r["table_name"]: r["path"] for r in published_snapshots(spark, root, as_of, source).collect()}
 
-    sources = {}
-    for name in HOSPITAL_TABLES + ["mortality"]:
+    log_lock = threading.Lock()
+
+    def bronze(name):
         table = BRONZE_PREFIX + name
         if table in done:
             register_table(spark, table, done[table], tags={"layer": "bronze"})
-            sources[name] = done[table]
-            continue
+            return name, done[table]
         loaded = load_table(spark, data_dir, name, as_of, root,
-                            style="mortality" if name == "mortality" else "hospital", source=source)
-        if loaded is not None:
-            sources[name] = loaded[0]
+                            style="mortality" if name == "mortality" else "hospital", log=False)
+        if loaded is None:
+            return name, None
+        with log_lock:
+            record_publish(spark, root, table, as_of, loaded[0], loaded[1], source)
+        return name, loaded[0]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_products)) as pool:
+        sources = {n: p for n, p in pool.map(bronze, HOSPITAL_TABLES + ["mortality"]) if p is not None}
 
     history_path = f"{root}/{SCORE_HISTORY}"
     scored = {
@@ -290,7 +296,6 @@ def rebuild_all_products(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
             "doctors": spark.read.parquet(sources["doctors"])}
     builders = _product_builders(spark, sources, as_of)
     wanted = list(products or builders)
-    log_lock = threading.Lock()
 
     def publish(name):
         if name in done:
