@@ -163,3 +163,22 @@ def test_alert_stream_restart_never_repeats(spark, data_root, scratch):
     alerts = spark.read.parquet(f"{run}/sink")
     ids = critical.select("lab_result_id").distinct().count()
     assert alerts.count() == ids == alerts.select("lab_result_id").distinct().count()
+
+
+def test_csv_folder_becomes_bronze_tables(spark, data_root, scratch):
+    """Each CSV file of a folder becomes raw_<stem>, typed by its declared schema."""
+    folder = _fresh(scratch)
+    for name in ("doctors", "payments"):
+        df = read_table(spark, os.path.join(data_root, "sf0.001"), name)
+        text = df.select([F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c)
+                          if df.schema[c].dataType.simpleString() == "timestamp" else F.col(c) for c in df.columns])
+        pdf = text.toPandas()
+        pdf.to_csv(os.path.join(folder, f"{name.title()}.csv"), index=False)
+    report = {r.table_name: r for r in loading.load_csv_folder(spark, folder, root=f"{folder}/lake").collect()}
+    assert set(report) == {"doctors", "payments"}
+    for name in report:
+        original = read_table(spark, os.path.join(data_root, "sf0.001"), name)
+        assert report[name].rows_written == original.count()
+        loaded = spark.table(f"raw_{name}").drop("_ingested_at", "_source_file")
+        assert loaded.schema.simpleString() == original.schema.simpleString()
+    assert loading.load_csv_folder(spark, _fresh(scratch), root=f"{folder}/lake2").count() == 0

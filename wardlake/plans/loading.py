@@ -107,6 +107,42 @@ def load_tables(spark: SparkSession, data_dir: str, tables, as_of=DEFAULT_AS_OF,
     return literal_rows(spark, report, LOAD_REPORT_SCHEMA)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                    schemas=None) -> DataFrame:
+    """Load every ``*.csv`` file in ``folder`` into bronze table ``raw_<lower-case stem>``.
+
+    The files are listed with Spark's binary-file source (paths only, no
+    contents read). Stems with a declared schema are typed by it; others stay
+    text. An empty folder only warns. Reports rows and source columns per table.
+    """
+    import os
+
+    from wardlake.schemas import HOSPITAL_SCHEMAS
+    from wardlake.sources.files import ingest_csv
+
+    schemas = HOSPITAL_SCHEMAS if schemas is None else schemas
+    root = root or lake_root(spark)
+    try:
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path")
+        paths = sorted(r["path"] for r in listed.collect())
+    except AnalysisException:
+        paths = []
+    if not paths:
+        log.warning("no CSV files under %s", folder)
+    report, entries = [], []
+    for path in paths:
+        stem = os.path.splitext(os.path.basename(path))[0].lower()
+        df = ingest_csv(spark, path, as_of, schemas.get(stem))
+        columns = len(df.columns) - 2
+        table = BRONZE_PREFIX + stem
+        snap, rows = write_snapshot(df, table, as_of, root)
+        register_table(spark, table, snap, comment=f"Raw {stem} as received", tags={"layer": "bronze"})
+        entries.append((table, as_of, snap, rows, None))
+        report.append((stem, rows, rows, columns))
+    record_publishes(spark, root, entries)
+    return literal_rows(spark, report, LOAD_REPORT_SCHEMA)
+
+
 def load_hospital_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load the eleven raw hospital tables into stamped bronze tables."""
     return load_tables(spark, data_dir, HOSPITAL_TABLES, as_of)
