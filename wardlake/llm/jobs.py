@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.chat import format_conversations, read_examples
 from wardlake.llm.exact_duplicates import exact_duplicates
+from wardlake.llm.language_model import score_documents
 from wardlake.llm.mixing import mix_sources
 from wardlake.llm.near_duplicates import near_duplicates
 from wardlake.llm.neighbours import nearest_neighbours
@@ -34,6 +35,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, data_dir, "documents"), width=2)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of all documents under a model of six sevenths of them."""
+    return score_documents(_table(spark, data_dir, "documents"), _fold(7) == 2)
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as training examples, and check sums of what can be read back from them."""
     read = read_examples(materialise(format_conversations(turns), "chat"))
