@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.storage import materialise
 from wardlake.llm.words import WordHashes, mixed, words_of
 
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_200_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Hashes of the end of a text and of the history of its first word; they sort after all words.
