@@ -48,12 +48,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
     # Equal sets are one node from here on, however many documents hold them.
     nodes = materialise(
         rows.where("n_shingles > 0").groupBy("node").agg(
-            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")),
+            F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"),
+            F.first("head").alias("head")),
         "near-duplicates")
-    lists = materialise(_rare_lists(nodes, percent, k), "near-duplicates")
-    heads = lists.groupBy("value").agg(F.min("node").alias("head"))
-    bundles = connected_components(lists.join(heads, "value").select(F.col("node").alias("a"), F.col("head").alias("b")))
-    links = _links(rows, materialise(bundles, "near-duplicates"), percent, k, block_bytes)
+    lists = _rare_lists(nodes, percent, k).join(nodes.select("node", "size", F.col("head").alias("values")), "node")
+    # Documents that only share a passage part ways here, before full sets are compared.
+    likely = _links(lists.withColumnRenamed("value", "bundle"), percent, k, block_bytes, exact=False)
+    bundles = materialise(connected_components(likely).withColumnRenamed("root", "bundle"), "near-duplicates")
+    sets = rows.join(small_side(bundles, bundles.count()), "node").groupBy("node").agg(
+        F.first("bundle").alias("bundle"), F.first("n_shingles").alias("size"), F.first("shingles").alias("values"))
+    links = _links(sets, percent, k, block_bytes, exact=True)
     groups = connected_components(links)
     least = nodes.select("node", "first_id").join(groups, "node").groupBy("root").agg(F.min("first_id").alias("least"))
     changed = groups.join(least, "root").select("node", "least")
@@ -75,20 +79,23 @@ def _signatures(docs: DataFrame, width: int, k: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
-            sizes, nodes, sketches, sets = [], [], [], []
+            sizes, nodes, sketches, heads, sets = [], [], [], [], []
             for text in texts:
                 found = shingle_set(hashes.of(words_of(text.as_py())), width)
                 raw = found.tobytes()
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_64_intdigest(raw) - 2**63)
                 sketches.append(found[:k].view(np.int64))
+                # The upper halves keep the order and tell values apart well enough for an estimate.
+                heads.append((found[:k] >> np.uint64(32)).astype(np.uint32).tobytes())
                 sets.append(raw)
             yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                   pa.array(sketches, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-                                  ["doc_id", "n_shingles", "node", "sketch", "shingles"])
+                                   pa.array(sketches, pa.list_(pa.int64())), pa.array(heads, pa.binary()),
+                                   pa.array(sets, pa.binary())],
+                                  ["doc_id", "n_shingles", "node", "sketch", "head", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, sketch array<long>, shingles binary")
+        run, "doc_id long, n_shingles long, node long, sketch array<long>, head binary, shingles binary")
 
 
 def _least_shared(size: int, percent: int, k: int) -> int:
@@ -114,27 +121,24 @@ def _rare_lists(nodes: DataFrame, percent: int, k: int) -> DataFrame:
         "place <= kept - needed + 1").select("value", "node")
 
 
-def _links(rows: DataFrame, bundles: DataFrame, percent: int, k: int, block_bytes: int) -> DataFrame:
-    """Confirmed links (a, b) that connect every group of similar sets.
+def _links(members: DataFrame, percent: int, k: int, block_bytes: int, exact: bool) -> DataFrame:
+    """Links (a, b) that connect every group of similar sets.
 
-    Nodes that meet through lists form a bundle, and pairs are compared within
-    bundles. Small bundles share a task; one larger than ``block_bytes`` is dealt
-    over several. Blocks then leave few nodes outside the bundle's main group,
-    and only those are compared with the other blocks.
+    ``members`` has ``node``, ``bundle``, ``size`` and ``values`` (the full set or, unless
+    ``exact``, the sketch). Pairs are compared within bundles. Small bundles share a
+    task; one larger than ``block_bytes`` is dealt over several. Blocks then leave
+    few nodes outside the bundle's main group, and only those are compared with the
+    other blocks.
     """
-    count = bundles.count()
-    sets = rows.join(small_side(bundles, count), "node").groupBy("node").agg(
-        F.first("root").alias("bundle"), F.first("shingles").alias("shingles"))
-    sets = materialise(sets, "near-duplicates", "lz4")
-    sizes = sets.groupBy("bundle").agg(F.sum(F.length("shingles") + 64).alias("bytes")).withColumn(
-        "blocks", F.ceil(F.col("bytes") / block_bytes))
+    members = materialise(members.select("node", "bundle", "size", "values"), "near-duplicates", "lz4")
+    sizes = materialise(members.groupBy("bundle").agg(F.sum(F.length("values") + 64).alias("bytes")).withColumn(
+        "blocks", F.ceil(F.col("bytes") / block_bytes)), "near-duplicates")
     shared = max(1, math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 0) / (block_bytes / 8)))
-    sizes = materialise(sizes, "near-duplicates")
-    dealt = sets.join(sizes.select("bundle", "blocks"), "bundle").select(
-        "node", "bundle", "blocks", "shingles", F.lit(False).alias("probe"),
+    dealt = members.join(sizes.select("bundle", "blocks"), "bundle").select(
+        "node", "bundle", "blocks", "size", "values", F.lit(False).alias("probe"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bundle"), F.lit(shared))).otherwise(F.col("bundle")).alias("part"),
         F.when(F.col("blocks") == 1, -1).otherwise(F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"))
-    inside = materialise(_compare(dealt, ["part", "block"], percent, k), "near-duplicates")
+    inside = materialise(_compare(dealt, ["part", "block"], percent, k, exact), "near-duplicates")
     if sizes.where("blocks > 1").isEmpty():
         return inside
     wide = dealt.where("blocks > 1")
@@ -142,52 +146,68 @@ def _links(rows: DataFrame, bundles: DataFrame, percent: int, k: int, block_byte
     placed = materialise(wide.select("node", "bundle").join(groups, "node", "left").select(
         "node", "bundle", F.coalesce("root", "node").alias("root")), "near-duplicates")
     main = placed.groupBy("bundle", "root").count().groupBy("bundle").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    outside = placed.join(main, "bundle").where("root <> main").select("node")
-    probes = wide.join(outside, "node")
-    turns = probes.groupBy("bundle").agg(F.ceil(F.sum(F.length("shingles") + 64) / block_bytes).alias("turns"))
+    outside = placed.join(main, "bundle").where("root <> main").select("node", "bundle")
+    probes = wide.join(outside, ["node", "bundle"])
+    turns = probes.groupBy("bundle").agg(F.ceil(F.sum(F.length("values") + 64) / block_bytes).alias("turns"))
     everyone = wide.join(turns, "bundle").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
     sent = probes.join(turns, "bundle").withColumn("turn", F.pmod(F.xxhash64("node"), F.col("turns"))).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("probe", F.lit(True))
-    across = _compare(everyone.unionByName(sent), ["part", "block", "turn"], percent, k)
+    across = _compare(everyone.unionByName(sent), ["part", "block", "turn"], percent, k, exact)
     return materialise(inside.unionByName(across), "near-duplicates")
 
 
-def _compare(dealt: DataFrame, keys: list[str], percent: int, k: int) -> DataFrame:
+def _compare(dealt: DataFrame, keys: list[str], percent: int, k: int, exact: bool) -> DataFrame:
     """Links found within each block, at most one fewer than its nodes."""
 
     def run(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
-        bundle = table["bundle"].to_numpy()
-        probe = table["probe"].to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        nodes, bundle, probe, sizes = (table[c].to_numpy() for c in ("node", "bundle", "probe", "size"))
+        kind = np.uint64 if exact else np.uint32
+        sets = [np.frombuffer(x.as_buffer(), kind).astype(np.uint64, copy=False) for x in table["values"]]
         order = np.argsort(bundle, kind="stable")
         found = []
         for part in np.split(order, np.flatnonzero(np.diff(bundle[order])) + 1):
-            links = similar_links([sets[i] for i in part], percent, k, probe[part] if probe.any() else None)
-            found += [(nodes[part[i]], nodes[part[j]]) for i, j in links]
+            if len(part) > 1:
+                links = similar_links([sets[i] for i in part], percent, k, probe[part] if probe.any() else None,
+                                      None if exact else sizes[part])
+                found += [(nodes[part[i]], nodes[part[j]]) for i, j in links]
         found = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    return dealt.select("node", "bundle", "probe", "shingles", *keys).groupBy(*keys).applyInArrow(run, "a long, b long")
+    return dealt.select("node", "bundle", "probe", "size", "values", *keys).groupBy(*keys).applyInArrow(run, "a long, b long")
 
 
-def similar_links(sets: list[np.ndarray], percent: int, k: int, probe: np.ndarray | None = None) -> list[tuple[int, int]]:
+def similar_links(sets: list[np.ndarray], percent: int, k: int, probe: np.ndarray | None = None,
+                  full_sizes: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all groups among ``sets``.
 
     The most typical set is compared with all others first. Whatever stays
     outside the largest group is then compared with every set of another group.
-    With ``probe``, only marked sets are compared with the others.
+    With ``probe``, only marked sets are compared with the others. With
+    ``full_sizes``, ``sets`` are sketches of sets of these sizes, and the estimate decides.
     """
-    sizes = np.array([len(x) for x in sets])
-    ends = np.cumsum(sizes)
-    flat = np.concatenate(sets)
+    sizes = np.array([len(x) for x in sets]) if full_sizes is None else full_sizes
     group = np.arange(len(sets))
     links: list[tuple[int, int]] = []
+    sketches = np.full((len(sets), k), _LAST)
+    for i, one in enumerate(sets):
+        sketches[i, :min(k, len(one))] = one[:k]
+    held = sketches != _LAST
+    bound = np.where(sizes > k, sketches[:, -1], _LAST - np.uint64(1))
+    flat = np.concatenate(sets) if full_sizes is None else None
 
-    def confirm(x: int, others: np.ndarray) -> None:
+    def likely(x: int, others: np.ndarray) -> np.ndarray:
+        """Sets whose similarity may suffice, by size and by the part of the union that both sketches cover."""
         others = others[(sizes[others] * 100 >= percent * sizes[x]) & (sizes[x] * 100 >= percent * sizes[others])]
-        if len(others) == 0:
-            return
+        own = sketches[x][held[x]]
+        cover = np.minimum(bound[x], bound[others])[:, None]
+        theirs = held[others] & (sketches[others] <= cover)
+        both = (theirs & np.isin(sketches[others], own)).sum(axis=1)
+        union = theirs.sum(axis=1) + np.searchsorted(own, cover[:, 0], "right") - both
+        s = percent / 100
+        return others[both >= s * union - 5 * np.sqrt(union * s * (1 - s))]
+
+    def similar(x: int, others: np.ndarray) -> np.ndarray:
+        """Sets whose similarity does suffice, by all their values."""
         if len(others) * 3 > len(sets):
             values, owner = flat, np.repeat(np.arange(len(sets)), sizes)
         else:
@@ -195,35 +215,28 @@ def similar_links(sets: list[np.ndarray], percent: int, k: int, probe: np.ndarra
         at = np.searchsorted(sets[x], values)
         at[at == sizes[x]] = 0
         common = np.bincount(owner[sets[x][at] == values], minlength=len(sets))[others]
-        for y in others[common * 100 >= percent * (sizes[x] + sizes[others] - common)]:
+        return others[common * 100 >= percent * (sizes[x] + sizes[others] - common)]
+
+    def link(x: int, others: np.ndarray) -> None:
+        others = likely(x, others)
+        if full_sizes is None and len(others):
+            others = similar(x, others)
+        for y in others:
             if group[x] != group[y]:
                 links.append((x, int(y)))
                 group[group == group[y]] = group[x]
 
-    sketches = np.full((len(sets), k), _LAST)
-    for i, one in enumerate(sets):
-        sketches[i, :min(k, len(one))] = one[:k]
-    held = sketches != _LAST
-    bound = np.where(sizes > k, sketches[:, -1], _LAST - np.uint64(1))
     if probe is None:
         if len(sets) > 2:
             _, back, times = np.unique(sketches, return_inverse=True, return_counts=True)
             typical = np.where(held, times[back].reshape(held.shape), 0).sum(axis=1)
             pilot = int(np.argmax(typical))
-            confirm(pilot, np.delete(np.arange(len(sets)), pilot))
-        main = np.bincount(group).argmax()
-        waiting = np.flatnonzero(group != main)
+            link(pilot, np.delete(np.arange(len(sets)), pilot))
+        waiting = np.flatnonzero(group != np.bincount(group).argmax())
     else:
         waiting = np.flatnonzero(probe)
     for x in waiting:
         others = np.flatnonzero(group != group[x])
-        if len(others) > 4:
-            # Similarity estimated on the part of the union that both sketches cover.
-            cover = np.minimum(bound[x], bound[others])[:, None]
-            theirs = held[others] & (sketches[others] <= cover)
-            both = (theirs & np.isin(sketches[others], sketches[x][held[x]])).sum(axis=1)
-            union = theirs.sum(axis=1) + np.searchsorted(sketches[x][held[x]], cover[:, 0], "right") - both
-            s = percent / 100
-            others = others[both >= s * union - 5 * np.sqrt(union * s * (1 - s))]
-        confirm(int(x), others)
+        if len(others):
+            link(int(x), others)
     return links

@@ -10,6 +10,7 @@ penalised for every change in score.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -80,12 +81,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words
     # How far the toxic share among a word's texts lies from that of all, in standard deviations.
     gap = F.abs(F.col("bad") - F.col("all") * (toxic / n)) / F.sqrt(F.col("all") * (toxic / n * (1 - toxic / n)))
     top = [bytes(r.word) for r in seen.where("all >= 5").orderBy(gap.desc(), "word").limit(words).collect()]
-    groups = [[w.encode() for w in row.split()] for row in IDENTITY_TERMS]
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*top, *(w for g in groups for w in g)]))}
+    terms = sorted({word for row in IDENTITY_TERMS for word in row.split()})
+    vocabulary = {w: i for i, w in enumerate(dict.fromkeys([*top, *(f for term in terms for f in sorted(text_features(term)))]))}
     table = sample.mapInArrow(_word_numbers(vocabulary), "toxic int, words array<int>").toArrow().combine_chunks()
     lists = pa.chunked_array(table["words"]).combine_chunks()
-    return _fit(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()), table["toxic"].to_numpy(), vocabulary, groups,
-                swap_penalty)
+    return _fit(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()), table["toxic"].to_numpy(), vocabulary, swap_penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,15 +114,23 @@ def _word_numbers(vocabulary: dict[bytes, int]):
     return run
 
 
-def _fit(words: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, vocabulary: dict[bytes, int], groups: list[list[bytes]],
+def _fit(words: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, vocabulary: dict[bytes, int],
          swap_penalty: float, steps: int = 300, sparsity: float = 2e-4) -> ToxicityModel:
     """Accelerated proximal gradient on the log loss, the swap penalty and an absolute penalty that leaves few words."""
     n, size = len(toxic), len(vocabulary)
     row = np.repeat(np.arange(n), lengths)
     mentions = np.bincount(words, minlength=size)
-    # One entry per swap of a term for another of its group, weighed by the texts that hold the term.
-    swaps = np.array([(vocabulary[a], vocabulary[b]) for g in groups for a in g for b in g if a != b])
-    held = mentions[swaps[:, 0]] / n * swap_penalty
+    # One row per swap of a term for another of its group: the features that come and go, weighed by the texts that hold the term.
+    swaps, held = [], []
+    for group in IDENTITY_TERMS:
+        for a, b in permutations(group.split(), 2):
+            if mentions[vocabulary[a.encode()]]:
+                change = np.zeros(size)
+                change[[vocabulary[f] for f in text_features(b)]] += 1
+                change[[vocabulary[f] for f in text_features(a)]] -= 1
+                swaps.append(change)
+                held.append(mentions[vocabulary[a.encode()]] / n * swap_penalty)
+    swaps, held = np.reshape(swaps, (-1, size)), np.array(held)
     weights, ahead, bias, pace = np.zeros(size), np.zeros(size), np.log(toxic.mean() / (1 - toxic.mean())), 1.0
     # The steepest curvature, by power iteration, sets the step.
     lean = np.ones(size + 1)
@@ -130,14 +138,13 @@ def _fit(words: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, vocabulary:
         lean /= np.linalg.norm(lean)
         odds = np.bincount(row, lean[words], minlength=n) + lean[-1]
         lean = np.append(np.bincount(words, odds[row], minlength=size), odds.sum()) / n
-    step = 1 / (0.3 * np.linalg.norm(lean) + 4 * np.bincount(swaps[:, 0], held).max())
+    step = 1 / (0.3 * np.linalg.norm(lean) + (held * np.square(swaps).sum(axis=1)).sum())
     bias_ahead = bias
     for _ in range(steps):
         odds = np.bincount(row, ahead[words], minlength=n) + bias_ahead
         error = (1 / (1 + np.exp(-odds)) - toxic) / n
         slope = np.bincount(words, error[row], minlength=size)
-        change = held * (ahead[swaps[:, 0]] - ahead[swaps[:, 1]])
-        slope += np.bincount(swaps[:, 0], change, minlength=size) - np.bincount(swaps[:, 1], change, minlength=size)
+        slope += swaps.T @ (held * (swaps @ ahead))
         moved = ahead - step * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
         moved_bias, next_pace = bias_ahead - step * error.sum(), (1 + np.sqrt(1 + 4 * pace * pace)) / 2
