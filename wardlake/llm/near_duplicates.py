@@ -29,7 +29,7 @@ from wardlake.llm.words import WordHashes, shingle_set, words_of
 
 SKETCH = 32
 #: Bytes of shingle sets that are compared within one task.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 _LAST = np.uint64(2**64 - 1)
 
 

@@ -4,7 +4,7 @@ A logistic model over the words of labelled texts learns which words mark a
 toxic text. Labelled data also tends to mention some groups mostly in abuse, and
 a plain model then rejects neutral sentences about them. So each sentence that
 names a group is also read with the name swapped for another, and the model is
-penalised for every change in score.
+penalised for every change in score; so it is for naming a group at all.
 """
 
 from __future__ import annotations
@@ -21,15 +21,15 @@ from wardlake.llm.storage import materialise
 
 #: Names of groups that may stand for one another in a sentence, one set per row.
 IDENTITY_TERMS = (
-    "people women men girls boys",
-    "people muslims christians jews hindus buddhists atheists",
-    "people blacks whites asians latinos africans europeans",
-    "person muslim christian jewish hindu buddhist atheist",
-    "person black white asian latino african european",
-    "person gay lesbian straight bisexual transgender",
-    "people immigrants refugees foreigners natives",
-    "person disabled deaf blind",
-    "person old young",
+    "women men girls boys",
+    "muslims christians jews hindus buddhists atheists",
+    "blacks whites asians latinos africans europeans",
+    "muslim christian jewish hindu buddhist atheist",
+    "black white asian latino african european",
+    "gay lesbian straight bisexual transgender",
+    "immigrants refugees foreigners natives",
+    "disabled deaf blind",
+    "old young",
 )
 #: Bytes of the beginnings that count as features.
 BEGINNINGS = (4, 6, 8)
@@ -123,8 +123,9 @@ def _fit(words: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, vocabulary:
     # One row per swap of a term for another of its group: the features that come and go, weighed by the texts that hold the term.
     swaps, held = [], []
     for group in IDENTITY_TERMS:
-        for a, b in permutations(group.split(), 2):
-            if mentions[vocabulary[a.encode()]]:
+        # An empty name stands for a sentence about nobody in particular, so that no group rises as a whole.
+        for a, b in permutations([*group.split(), ""], 2):
+            if a and mentions[vocabulary[a.encode()]]:
                 change = np.zeros(size)
                 change[[vocabulary[f] for f in text_features(b)]] += 1
                 change[[vocabulary[f] for f in text_features(a)]] -= 1

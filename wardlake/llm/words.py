@@ -18,7 +18,7 @@ def words_of(text: str | None) -> list[bytes]:
 class WordHashes(dict):
     """Hash of each word met so far; forgets everything once it holds ``limit`` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 300_000):
         super().__init__()
         self.limit = limit
 
