@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardlake.operators import catalog as G
@@ -115,3 +116,42 @@ def test_top_drug_counts_null_names(spark):
                                    "DESYNPUF_ID string, DRUG_NAME string")
     got = {r.DESYNPUF_ID: r.most_prescribed_drug for r in M.top_drug(events).collect()}
     assert got == {"b": None, "c": "A"}
+
+
+def test_lineage_follows_chains_of_any_length(spark):
+    edges = spark.createDataFrame([(f"n{i:02}", f"n{i + 1:02}") for i in range(20)], "source string, target string")
+    got = {r.node: (r.upstream_count, r.downstream_count, r.depth) for r in G.lineage_graph(edges).collect()}
+    assert got == {f"n{i:02}": (i, 20 - i, i) for i in range(21)}
+
+
+def test_pages_beyond_the_limit_are_rejected(spark):
+    rows = spark.range(3)
+    assert G.page_of(rows, ["id"], page=2, limit=2).select("id", "total").collect() == [(2, 3)]
+    for page, limit in ((1, 101), (1, 0), (0, 10)):
+        with pytest.raises(ValueError, match="limit from 1 to 100"):
+            G.page_of(rows, ["id"], page, limit)
+
+
+def test_an_invalid_decision_does_not_block_the_next(spark):
+    requests = spark.sql("""
+        SELECT id, 1L requester_id, 1L product_id, 'long enough' justification, 'PENDING' status, CAST(NULL AS LONG) approved_by_id,
+               CAST(NULL AS TIMESTAMP) granted_at, CAST(NULL AS TIMESTAMP) expires_at, CAST(NULL AS STRING) denial_reason,
+               TIMESTAMP'2024-01-01' created_at, TIMESTAMP'2024-01-01' updated_at
+        FROM VALUES (1L), (2L) AS t(id)""")
+    decisions = spark.sql("""
+        SELECT seq, id request_id, 9L reviewer_id, status, CAST(NULL AS STRING) denial_reason, CAST(NULL AS TIMESTAMP) expires_at,
+               TIMESTAMP'2024-01-02' at
+        FROM VALUES (1L, 1L, 'MAYBE'), (2L, 1L, 'APPROVED'), (3L, 1L, 'DENIED'), (4L, 7L, 'DENIED'), (5L, 2L, 'MAYBE') AS t(seq, id, status)""")
+    after, rejected = G.apply_access_decisions(requests, decisions)
+    assert {r.id: r.status for r in after.collect()} == {1: "APPROVED", 2: "PENDING"}
+    assert {r.seq: r.reason for r in rejected.collect()} == {
+        1: "invalid_status", 3: "superseded", 4: "unknown_request", 5: "invalid_status"}
+
+
+def test_a_product_may_leave_its_record_count_open(spark):
+    rows = spark.sql("""
+        SELECT 'p' id, 'n' name, 'a-b' slug, 'd' description, domain, sensitivity, status, record_count
+        FROM VALUES (CAST(NULL AS LONG)), (-1L), (3L) AS t(record_count)
+        CROSS JOIN (SELECT '%s' domain, '%s' sensitivity, '%s' status)""" % (G.DOMAINS[0], G.SENSITIVITIES[0], G.PRODUCT_STATUSES[0]))
+    got = {r.record_count: r.violations for r in G.validate_records(rows, "product").collect()}
+    assert got == {None: [], -1: ["record_count_negative"], 3: []}

@@ -15,6 +15,8 @@ so results do not depend on partitioning.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,10 +42,15 @@ BADGES = [(90, "Excellent"), (70, "Good"), (50, "Fair")]
 BADGE_FLOOR = "Poor"
 
 
+def check_page(page: int, limit: int) -> None:
+    """Reject a page that does not exist or is larger than the catalog serves."""
+    if page < 1 or not 1 <= limit <= MAX_PAGE:
+        raise ValueError(f"page must be 1 or more and limit from 1 to {MAX_PAGE}, not {page} and {limit}")
+
+
 def page_of(df: DataFrame, order, page: int = 1, limit: int = DEFAULT_PAGE) -> DataFrame:
     """One page of ``df`` in ``order`` with the filtered ``total`` and ``total_pages`` on each row."""
-    limit = max(1, min(int(limit), MAX_PAGE))
-    page = max(1, int(page))
+    check_page(page, limit)
     total = df.select(F.count(F.lit(1))).scalar()
     rows = df.orderBy(*order).offset((page - 1) * limit).limit(limit)
     return rows.withColumn("total", total).withColumn(
@@ -186,7 +193,7 @@ def review_summary(reviews: DataFrame, users: DataFrame, page: int = 1, limit: i
     The counts are a grouped aggregate; the page is a per-product ``row_number``
     filter, which Spark limits per group on the map side.
     """
-    limit = max(1, min(int(limit), MAX_PAGE))
+    check_page(page, limit)
     order = Window.partitionBy("product_id").orderBy(F.col("created_at").desc(), F.col("id"))
     authors = users.select(F.col("id").alias("user_id"), F.col("name").alias("author_name"))
     lo, hi = (page - 1) * limit, page * limit
@@ -237,7 +244,7 @@ def notification_inbox(notifications: DataFrame, unread_only: bool = False, page
     The page is a per-user ``row_number`` filter, which Spark limits per group
     on the map side before the shuffle.
     """
-    limit = max(1, min(int(limit), MAX_PAGE))
+    check_page(page, limit)
     unread = notifications.groupBy("user_id").agg(F.count_if(~F.col("is_read")).alias("unread_count"))
     rows = notifications.filter(~F.col("is_read")) if unread_only else notifications
     totals = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("total"))
@@ -276,7 +283,7 @@ def validation_rules(entity: str) -> list:
             (~c("domain").isin(DOMAINS), "domain_enum"),
             (~c("sensitivity").isin(SENSITIVITIES), "sensitivity_enum"),
             (~c("status").isin(PRODUCT_STATUSES), "status_enum"),
-            (c("record_count") < 0, "record_count_negative"),
+            (c("record_count").isNotNull() & (c("record_count") < 0), "record_count_negative"),
         ],
         "request": [
             (missing("id"), "id_missing"),
@@ -376,17 +383,18 @@ def admit_access_requests(requests: DataFrame, incoming: DataFrame, products: Da
 
 
 def apply_access_decisions(requests: DataFrame, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Move PENDING requests to APPROVED or DENIED by their first decision (by ``seq``)."""
-    w = Window.partitionBy("request_id").orderBy("seq")
-    d = decisions.withColumn("_r", F.row_number().over(w))
+    """Move PENDING requests to APPROVED or DENIED by their first valid decision (by ``seq``)."""
+    # The first number is aggregated per request, so that no task holds all decisions on a busy one.
+    valid = decisions.filter(F.col("status").isin("APPROVED", "DENIED"))
+    d = decisions.join(valid.groupBy("request_id").agg(F.min("seq").alias("_first")), "request_id", "left")
     pend = requests.select(F.col("id").alias("request_id"), (F.col("status") == "PENDING").alias("_pending"))
     d = d.join(pend, "request_id", "left")
     valid_status = F.col("status").isin("APPROVED", "DENIED")
-    ok = (F.col("_r") == 1) & F.coalesce(F.col("_pending"), F.lit(False)) & valid_status
+    ok = (F.col("seq") == F.col("_first")) & F.coalesce(F.col("_pending"), F.lit(False)) & valid_status
     reason = (F.when(F.col("_pending").isNull(), F.lit("unknown_request"))
               .when(~valid_status, F.lit("invalid_status"))
               .when(~F.col("_pending"), F.lit("not_pending")).otherwise(F.lit("superseded")))
-    rejected = d.filter(~ok).select("seq", "request_id", "reviewer_id", "status", reason.alias("reason"))
+    rejected = d.filter(~F.coalesce(ok, F.lit(False))).select("seq", "request_id", "reviewer_id", "status", reason.alias("reason"))
     first = d.filter(ok).select(
         F.col("request_id").alias("id"), F.col("status").alias("_status"), F.col("reviewer_id").alias("_rev"),
         F.col("denial_reason").alias("_reason"), F.col("expires_at").alias("_exp"), F.col("at").alias("_at"))
@@ -467,18 +475,18 @@ def active_entitlements(requests: DataFrame, as_of) -> DataFrame:
 
 # -- lineage ---------------------------------------------------------------------------------------
 
-def lineage_graph(edges: DataFrame, max_depth: int = 16) -> DataFrame:
+def lineage_graph(edges: DataFrame) -> DataFrame:
     """Per node: upstream and downstream reach and least depth from a root.
 
     ``edges`` has source and target node names. Reach is computed by repeated
     frontier joins of (node, ancestor) pairs against the edges, each round
-    keeping only pairs not seen before, and stops when a round adds nothing
-    or after ``max_depth`` rounds.
+    keeping only pairs not seen before, and stops when a round adds nothing.
+    Cycles end that way too.
     """
     e = edges.select("source", "target").filter(F.col("source").isNotNull() & F.col("target").isNotNull()).distinct()
     pairs = e.select(F.col("target").alias("node"), F.col("source").alias("ancestor"))
     frontier = pairs
-    for _ in range(max_depth):
+    while True:
         step = frontier.join(e.select(F.col("target").alias("ancestor"), F.col("source").alias("next")), "ancestor") \
             .select("node", F.col("next").alias("ancestor")).distinct()
         new = cut_lineage(step.join(pairs, ["node", "ancestor"], "left_anti"))
@@ -490,7 +498,7 @@ def lineage_graph(edges: DataFrame, max_depth: int = 16) -> DataFrame:
     roots = nodes.join(e.select(F.col("target").alias("node")), "node", "left_anti")
     up = pairs.groupBy("node").agg(F.count(F.lit(1)).alias("upstream_count"))
     down = pairs.groupBy(F.col("ancestor").alias("node")).agg(F.count(F.lit(1)).alias("downstream_count"))
-    depth = _least_depth(e, roots, max_depth)
+    depth = _least_depth(e, roots)
     return nodes.join(up, "node", "left").join(down, "node", "left").join(depth, "node", "left").select(
         "node",
         F.coalesce(F.col("upstream_count"), F.lit(0)).cast("long").alias("upstream_count"),
@@ -499,10 +507,10 @@ def lineage_graph(edges: DataFrame, max_depth: int = 16) -> DataFrame:
     )
 
 
-def _least_depth(e: DataFrame, roots: DataFrame, max_depth: int) -> DataFrame:
+def _least_depth(e: DataFrame, roots: DataFrame) -> DataFrame:
     seen = roots.select("node", F.lit(0).alias("depth"))
     frontier = roots.select("node")
-    for level in range(1, max_depth + 1):
+    for level in count(1):
         nxt = frontier.join(e.select(F.col("source").alias("node"), "target"), "node") \
             .select(F.col("target").alias("node")).distinct().join(seen, "node", "left_anti")
         nxt = cut_lineage(nxt)

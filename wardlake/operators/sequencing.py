@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.session import ensure_checkpoint_dir
+
 DEFAULT_MAX_ROWS = 1_000_000
 SLICE = "_slice"
 POS = "_pos"
@@ -96,10 +98,7 @@ def global_positions(df: DataFrame, order, out: str) -> DataFrame:
     are checkpointed to the cluster's checkpoint folder first, so both uses
     see the same partitions.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        # Without a shared checkpoint folder the sort cannot be pinned; number
-        # the rows with one ordered window instead (same result, one task).
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)))
+    ensure_checkpoint_dir(df.sparkSession)
     mid = F.monotonically_increasing_id()
     numbered = df.orderBy(*order).withColumns({
         "_part": F.shiftright(mid, 33), "_local": mid.bitwiseAND(F.lit((1 << 33) - 1)),

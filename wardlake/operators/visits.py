@@ -253,7 +253,7 @@ def encounter_volume_monthly(encounters: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_patients_by_doctor(encounters: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_patients_by_doctor(encounters: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per attending doctor: exact visit rows and a HyperLogLog++ count of distinct patients."""
     return encounters.groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("encounters"),

@@ -175,7 +175,10 @@ def classify_records(df: DataFrame) -> DataFrame:
     cols = df.columns
     key = cols[0]
     versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    v = versions.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    # Rows without an id need no comparison, and would all meet in one task.
+    named = versions.filter(F.col(key).isNotNull())
+    v = named.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key))).unionByName(
+        versions.filter(F.col(key).isNull()).withColumn("_versions", F.lit(1).cast("long")))
     copies, n_versions = F.col("_copies"), F.col("_versions")
     kept = F.struct(F.lit("kept").alias("reason"), F.lit(1).alias("n"))
     repeat = F.struct(F.lit("exact_repeat").alias("reason"), (copies - 1).alias("n"))
@@ -198,7 +201,7 @@ def quarantine_table(df: DataFrame, name: str, as_of, root: str) -> tuple[str, d
     spark = df.sparkSession
     classified = classify_records(df).withColumn(
         "_part", F.when(F.col("_reason") == "kept", "clean").otherwise("quarantine")
-    )
+    ).withColumn("table_name", F.lit(name))
     metrics = {r: F.count_if(F.col("_reason") == r) for r in QUARANTINE_REASONS}
     path, _, counts = write_snapshot(classified, f"validated_{name}", as_of, root,
                                      partition_by=["_part"], metrics=metrics)

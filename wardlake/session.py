@@ -8,6 +8,7 @@ folder. Streaming checkpoints and lineage cuts go under the cluster's shared
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,23 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure that the session has a checkpoint folder.
+
+    A cluster must name a shared one in ``spark.checkpoint.dir``. A local session
+    without the setting gets a temporary folder.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        spark.sparkContext.setCheckpointDir(named)
+        return
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
@@ -95,9 +113,7 @@ def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the checkpointed frame.
 
     Iterative jobs call this each round so their plans stay short and a lost
-    executor does not replay earlier rounds. A session without a checkpoint
-    folder gets ``df`` back unchanged.
+    executor does not replay earlier rounds.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

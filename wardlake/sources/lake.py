@@ -122,7 +122,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read the Parquet table at ``path``; an empty frame of ``schema`` if it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return literal_rows(spark, [], schema)
 
 
