@@ -68,14 +68,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
     own = _usable(queries).where(F.length("vector") == 8 * index.sample.shape[1]).dropDuplicates(["vec_id"])
     own = materialise(own, "neighbours")
     found = materialise(_searched(placed, own, index, k, index.probes), "neighbours")
-    # Where the probed lists hold fewer than k vectors in reach, all lists are searched.
+    # Where the probed lists hold fewer than k vectors in reach, all lists are searched,
+    # and no candidate is given up early.
     full = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
     short = own.join(full, "vec_id", "left_anti")
-    again = _searched(placed, short, index, k, len(index.centres))
+    again = _searched(placed, short, index, k, len(index.centres), caution=1e9)
     return found.join(full.select(F.col("vec_id").alias("query_id")), "query_id", "left_semi").unionByName(again)
 
 
-def _searched(placed: DataFrame, queries: DataFrame, index: Index, k: int, probes: int) -> DataFrame:
+def _searched(placed: DataFrame, queries: DataFrame, index: Index, k: int, probes: int,
+              caution: float = CAUTION) -> DataFrame:
     """The ``k`` best of the ``probes`` lists nearest to each query."""
     sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     held = placed.join(sizes, "list").select(
@@ -83,7 +85,7 @@ def _searched(placed: DataFrame, queries: DataFrame, index: Index, k: int, probe
     probed = queries.mapInArrow(_probed_lists(index, k, probes), "list int, vec_id long, vector binary, reach double")
     parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     asked = probed.join(sizes.toDF("list", "parts"), "list").select("list", "vec_id", "vector", "reach", parts.alias("block"))
-    found = asked.groupBy("list", "block").cogroup(held.groupBy("list", "block")).applyInArrow(_scan(index, k), SCHEMA)
+    found = asked.groupBy("list", "block").cogroup(held.groupBy("list", "block")).applyInArrow(_scan(index, k, caution), SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -182,7 +184,7 @@ def _probed_lists(index: Index, k: int, probes: int):
     return run
 
 
-def _scan(index: Index, k: int):
+def _scan(index: Index, k: int, caution: float):
     def run(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if len(asked) and len(held):
@@ -190,7 +192,7 @@ def _scan(index: Index, k: int):
             columns = np.ascontiguousarray(index.lifted(vectors).T)
             queries = _matrix(asked["vector"])
             for own, query, point, reach in zip(asked["vec_id"].to_numpy(), queries, index.asked(queries), asked["reach"].to_numpy()):
-                near = surviving(columns, point, reach)
+                near = surviving(columns, point, reach, caution)
                 near = near[ids[near] != own]
                 scores = (vectors[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]
@@ -202,7 +204,7 @@ def _scan(index: Index, k: int):
     return run
 
 
-def surviving(columns: np.ndarray, point: np.ndarray, reach: float, step: int = 16) -> np.ndarray:
+def surviving(columns: np.ndarray, point: np.ndarray, reach: float, caution: float = CAUTION, step: int = 16) -> np.ndarray:
     """Positions of the candidates that no test on the first columns has ruled out."""
     dims = len(point)
     alive, partial = np.arange(columns.shape[1]), np.zeros(columns.shape[1])
@@ -211,7 +213,7 @@ def surviving(columns: np.ndarray, point: np.ndarray, reach: float, step: int =
         block = block if len(alive) == block.shape[1] else block[:, alive]
         partial = partial + np.square(block - point[start:start + step, None]).sum(axis=0)
         read = min(dims, start + step)
-        slack = (1 + CAUTION / np.sqrt(read)) ** 2 if read < dims else 1 + 1e-9
+        slack = (1 + caution / np.sqrt(read)) ** 2 if read < dims else 1 + 1e-9
         keep = partial * (dims / read) <= reach * slack + 1e-9
         alive, partial = alive[keep], partial[keep]
     return alive

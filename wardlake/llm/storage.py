@@ -8,21 +8,16 @@ the lineage of everything built on them starts at the files.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.session import new_run_folder
+from wardlake.session import ensure_checkpoint_dir, new_run_folder
 
 
 def materialise(df: DataFrame, purpose: str, codec: str = "zstd") -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and read it back."""
     spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
+    ensure_checkpoint_dir(spark)
     path = new_run_folder(spark, purpose)
     df.write.option("compression", codec).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
