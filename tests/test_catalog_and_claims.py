@@ -108,7 +108,7 @@ def test_risk_tiers_and_coverage(spark):
                                  "PTNT_PAY_AMT": F.col("PTNT_PAY_AMT").cast("decimal(18,2)")})
     bene_full = bene.withColumn("SP_STATE_CODE", F.lit("01"))
     row = M.cms_prescription_analysis(bene_full, events).first()
-    assert (row.high_cost_flag, row.insurance_coverage_pct, row.polypharmacy_flag) == ("No", 75.0, "Yes")
+    assert (row.high_cost, row.coverage_pct, row.polypharmacy) == (False, 75.0, True)
 
 
 def test_top_drug_counts_null_names(spark):
@@ -155,3 +155,24 @@ def test_a_product_may_leave_its_record_count_open(spark):
         CROSS JOIN (SELECT '%s' domain, '%s' sensitivity, '%s' status)""" % (G.DOMAINS[0], G.SENSITIVITIES[0], G.PRODUCT_STATUSES[0]))
     got = {r.record_count: r.violations for r in G.validate_records(rows, "product").collect()}
     assert got == {None: [], -1: ["record_count_negative"], 3: []}
+
+
+def test_claims_of_both_settings_meet_in_one_row(spark):
+    """Made-up claims, one of them without a beneficiary."""
+    common = "DESYNPUF_ID string, CLM_PMT_AMT int, CLM_FROM_DT date, CLM_THRU_DT date, PRVDR_NUM string, "
+    day = dt.date(2009, 1, 5)
+    stays = spark.createDataFrame(
+        [("b0", 100, day, day, "p", 10, None, 2, "x"), ("b0", 50, day, day, "q", None, 5, 1, "x"), (None, 9, day, day, "q", 1, 1, 1, "y")],
+        common + "NCH_BENE_IP_DDCTBL_AMT int, NCH_BENE_PTA_COINSRNC_LBLTY_AM int, CLM_UTLZTN_DAY_CNT int, ADMTNG_ICD9_DGNS_CD string")
+    visits = spark.createDataFrame([("b0", 7, day, day, "p", 3, 4), ("b1", None, None, None, None, None, None)],
+                                   common + "NCH_BENE_PTB_DDCTBL_AMT int, NCH_BENE_PTB_COINSRNC_AMT int")
+    stay = M.inpatient_utilization(stays).collect()
+    assert [(r.DESYNPUF_ID, r.claims, r.paid, r.days, r.providers, r.admitting_diagnoses) for r in stay] == [("b0", 2, 150, 3, 2, 1)]
+    assert {r.DESYNPUF_ID: (r.claims, r.paid) for r in M.outpatient_utilization(visits).collect()} == {"b0": (1, 7), "b1": (1, None)}
+    flags = ", ".join(f"2 {flag}" for flag in M.CONDITION_FLAGS)
+    people = spark.sql(f"SELECT id DESYNPUF_ID, 1 BENE_SEX_IDENT_CD, 1 BENE_RACE_CD, CAST(NULL AS DATE) BENE_DEATH_DT, {flags} "
+                       "FROM VALUES ('b0'), ('b1'), ('b2') AS t(id)")
+    got = {r.DESYNPUF_ID: r for r in M.cms_claims_analysis(people, stays, visits).collect()}
+    assert {k: (r.total_claims, r.total_payment, r.total_owed) for k, r in got.items()} == {
+        "b0": (3, 157, 22), "b1": (1, 0, 0), "b2": (0, 0, 0)}
+    assert got["b0"].inpatient.days == 3 and got["b1"].inpatient is None
