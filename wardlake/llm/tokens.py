@@ -47,7 +47,7 @@ class _Known(dict):
 class TokenEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -76,7 +76,8 @@ class TokenEncoder:
         if len(self.known) > self.limit:
             self.known.clear()
         known, lead = self.known, self.blanks == "lead"
-        split = [text.split(" ") for text in texts]
+        # Where blanks are dropped anyway, line feeds part words just as well.
+        split = [(text if lead else text.replace("\n", " ")).split(" ") for text in texts]
         # With leading blanks, a text's first word is unlike the same word further on.
         firsts = list(self._ids([words[0] for words in split])) if lead else [b""] * len(texts)
         found = []
