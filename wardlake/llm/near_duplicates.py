@@ -20,6 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,13 +52,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
             F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch"),
             F.first("head").alias("head")),
         "near-duplicates")
-    lists = _rare_lists(nodes, percent, k).join(nodes.select("node", "size", F.col("head").alias("values")), "node")
+    lists = materialise(_rare_lists(nodes, percent, k), "near-duplicates")
     # Documents that only share a passage part ways here, before full sets are compared.
-    likely = _links(lists.withColumnRenamed("value", "bundle"), percent, k, block_bytes, exact=False)
-    bundles = materialise(connected_components(likely).withColumnRenamed("root", "bundle"), "near-duplicates")
-    sets = rows.join(small_side(bundles, bundles.count()), "node").groupBy("node").agg(
-        F.first("bundle").alias("bundle"), F.first("n_shingles").alias("size"), F.first("shingles").alias("values"))
-    links = _links(sets, percent, k, block_bytes, exact=True)
+    likely = _links(lists, nodes.select("node", F.col("head").alias("values")), percent, k, block_bytes, exact=False)
+    bundles = materialise(
+        connected_components(likely).withColumnRenamed("root", "bundle").join(nodes.select("node", "size", "first_id"), "node"),
+        "near-duplicates")
+    sets = materialise(_full_sets(docs, bundles, width), "near-duplicates", "lz4")
+    links = _links(bundles.select("node", "bundle", "size"), sets, percent, k, block_bytes, exact=True)
     groups = connected_components(links)
     least = nodes.select("node", "first_id").join(groups, "node").groupBy("root").agg(F.min("first_id").alias("least"))
     changed = groups.join(least, "root").select("node", "least")
@@ -71,31 +73,55 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, k: int =
 
 
 def _signatures(docs: DataFrame, width: int, k: int) -> DataFrame:
-    """Per document: size, identity, sketch and full shingle set."""
+    """Per document: size, identity of the shingle set and sketch."""
 
     def run(batches):
-        import xxhash
-
         hashes = WordHashes()
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
-            sizes, nodes, sketches, heads, sets = [], [], [], [], []
+            sizes, nodes, sketches, heads = [], [], [], []
             for text in texts:
                 found = shingle_set(hashes.of(words_of(text.as_py())), width)
-                raw = found.tobytes()
                 sizes.append(len(found))
-                nodes.append(xxhash.xxh3_64_intdigest(raw) - 2**63)
+                nodes.append(_identity(found))
                 sketches.append(found[:k].view(np.int64))
                 # The upper halves keep the order and tell values apart well enough for an estimate.
                 heads.append((found[:k] >> np.uint64(32)).astype(np.uint32).tobytes())
-                sets.append(raw)
             yield pa.record_batch([ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                   pa.array(sketches, pa.list_(pa.int64())), pa.array(heads, pa.binary()),
-                                   pa.array(sets, pa.binary())],
-                                  ["doc_id", "n_shingles", "node", "sketch", "head", "shingles"])
+                                   pa.array(sketches, pa.list_(pa.int64())), pa.array(heads, pa.binary())],
+                                  ["doc_id", "n_shingles", "node", "sketch", "head"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, sketch array<long>, head binary, shingles binary")
+        run, "doc_id long, n_shingles long, node long, sketch array<long>, head binary")
+
+
+def _identity(shingles: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
+
+
+def _full_sets(docs: DataFrame, bundles: DataFrame, width: int) -> DataFrame:
+    """(node, values) with all shingles, from the texts of the documents that stand for the nodes of ``bundles``."""
+
+    def run(batches):
+        hashes, met = WordHashes(), set()
+        for batch in batches:
+            nodes, sets = [], []
+            for text in batch.column(0):
+                found = shingle_set(hashes.of(words_of(text.as_py())), width)
+                node = _identity(found)
+                if node not in met:
+                    met.add(node)
+                    nodes.append(node)
+                    sets.append(found.tobytes())
+            yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "values"])
+
+    count = bundles.count()
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    chosen = small_side(bundles.select("first_id").distinct(), count)
+    found = texts.join(chosen, texts["id"].eqNullSafe(chosen["first_id"]), "left_semi").select("text").mapInArrow(
+        run, "node long, values binary")
+    # An id may occur in several rows; only the sets asked for stay.
+    return found.join(small_side(bundles.select("node"), count), "node", "left_semi")
 
 
 def _least_shared(size: int, percent: int, k: int) -> int:
@@ -107,10 +133,10 @@ def _least_shared(size: int, percent: int, k: int) -> int:
 
 
 def _rare_lists(nodes: DataFrame, percent: int, k: int) -> DataFrame:
-    """(value, node) for the rarest retained values of each node, where a value has two nodes or more."""
+    """(bundle, node, size) for the rarest retained values of each node, where a value has two nodes or more."""
     needed = F.when(F.col("size") <= k, F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100 - 1e-9))).otherwise(
         _least_shared(k + 1, percent, k))
-    entries = nodes.select("node", F.size("sketch").alias("kept"), needed.alias("needed"),
+    entries = nodes.select("node", "size", F.size("sketch").alias("kept"), needed.alias("needed"),
                            F.explode("sketch").alias("value"))
     common = entries.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
     shared = entries.join(common, "value")
@@ -118,27 +144,27 @@ def _rare_lists(nodes: DataFrame, percent: int, k: int) -> DataFrame:
     total = Window.partitionBy("node")
     # Values that no other node holds come first and need no list.
     return shared.withColumn("place", F.row_number().over(place) + F.col("kept") - F.count("*").over(total)).where(
-        "place <= kept - needed + 1").select("value", "node")
+        "place <= kept - needed + 1").select(F.col("value").alias("bundle"), "node", "size")
 
 
-def _links(members: DataFrame, percent: int, k: int, block_bytes: int, exact: bool) -> DataFrame:
+def _links(members: DataFrame, values: DataFrame, percent: int, k: int, block_bytes: int, exact: bool) -> DataFrame:
     """Links (a, b) that connect every group of similar sets.
 
-    ``members`` has ``node``, ``bundle``, ``size`` and ``values`` (the full set or, unless
-    ``exact``, the sketch). Pairs are compared within bundles. Small bundles share a
-    task; one larger than ``block_bytes`` is dealt over several. Blocks then leave
-    few nodes outside the bundle's main group, and only those are compared with the
-    other blocks.
+    ``members`` has ``node``, ``bundle`` and the ``size`` of the set; ``values`` has the
+    full set of each node or, unless ``exact``, its sketch. Pairs are compared within
+    bundles. Small bundles share a task; one larger than ``block_bytes`` is dealt over
+    several. Blocks then leave few nodes outside the bundle's main group, and only those
+    are compared with the other blocks.
     """
-    members = materialise(members.select("node", "bundle", "size", "values"), "near-duplicates", "lz4")
-    sizes = materialise(members.groupBy("bundle").agg(F.sum(F.length("values") + 64).alias("bytes")).withColumn(
+    length = F.col("size") * 8 + 64 if exact else F.least("size", F.lit(k)) * 4 + 64
+    sizes = materialise(members.groupBy("bundle").agg(F.sum(length).alias("bytes")).withColumn(
         "blocks", F.ceil(F.col("bytes") / block_bytes)), "near-duplicates")
     shared = max(1, math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 0) / (block_bytes / 8)))
     dealt = members.join(sizes.select("bundle", "blocks"), "bundle").select(
-        "node", "bundle", "blocks", "size", "values", F.lit(False).alias("probe"),
+        "node", "bundle", "blocks", "size", F.lit(False).alias("probe"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("bundle"), F.lit(shared))).otherwise(F.col("bundle")).alias("part"),
         F.when(F.col("blocks") == 1, -1).otherwise(F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"))
-    inside = materialise(_compare(dealt, ["part", "block"], percent, k, exact), "near-duplicates")
+    inside = materialise(_compare(values.join(small_side(dealt, members.count()), "node"), ["part", "block"], percent, k, exact), "near-duplicates")
     if sizes.where("blocks > 1").isEmpty():
         return inside
     wide = dealt.where("blocks > 1")
@@ -148,11 +174,11 @@ def _links(members: DataFrame, percent: int, k: int, block_bytes: int, exact: bo
     main = placed.groupBy("bundle", "root").count().groupBy("bundle").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     outside = placed.join(main, "bundle").where("root <> main").select("node", "bundle")
     probes = wide.join(outside, ["node", "bundle"])
-    turns = probes.groupBy("bundle").agg(F.ceil(F.sum(F.length("values") + 64) / block_bytes).alias("turns"))
+    turns = probes.groupBy("bundle").agg(F.ceil(F.sum(length) / block_bytes).alias("turns"))
     everyone = wide.join(turns, "bundle").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
     sent = probes.join(turns, "bundle").withColumn("turn", F.pmod(F.xxhash64("node"), F.col("turns"))).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("probe", F.lit(True))
-    across = _compare(everyone.unionByName(sent), ["part", "block", "turn"], percent, k, exact)
+    across = _compare(values.join(everyone.unionByName(sent), "node"), ["part", "block", "turn"], percent, k, exact)
     return materialise(inside.unionByName(across), "near-duplicates")
 
 
