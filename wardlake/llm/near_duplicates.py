@@ -136,15 +136,15 @@ def _rare_lists(nodes: DataFrame, percent: int, k: int) -> DataFrame:
     """(bundle, node, size) for the rarest retained values of each node, where a value has two nodes or more."""
     needed = F.when(F.col("size") <= k, F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100 - 1e-9))).otherwise(
         _least_shared(k + 1, percent, k))
-    entries = nodes.select("node", "size", F.size("sketch").alias("kept"), needed.alias("needed"),
-                           F.explode("sketch").alias("value"))
-    common = entries.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1")
-    shared = entries.join(common, "value")
+    entries = nodes.select("node", "size", F.explode("sketch").alias("value"))
+    common = materialise(entries.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1"), "near-duplicates")
+    shared = entries.join(small_side(common, common.count()), "value")
     place = Window.partitionBy("node").orderBy("held_by", "value")
     total = Window.partitionBy("node")
     # Values that no other node holds come first and need no list.
-    return shared.withColumn("place", F.row_number().over(place) + F.col("kept") - F.count("*").over(total)).where(
-        "place <= kept - needed + 1").select(F.col("value").alias("bundle"), "node", "size")
+    kept = F.least("size", F.lit(k))
+    return shared.withColumn("place", F.row_number().over(place) + kept - F.count("*").over(total)).where(
+        F.col("place") <= kept - needed + 1).select(F.col("value").alias("bundle"), "node", "size")
 
 
 def _links(members: DataFrame, values: DataFrame, percent: int, k: int, block_bytes: int, exact: bool) -> DataFrame:
@@ -157,8 +157,8 @@ def _links(members: DataFrame, values: DataFrame, percent: int, k: int, block_by
     are compared with the other blocks.
     """
     length = F.col("size") * 8 + 64 if exact else F.least("size", F.lit(k)) * 4 + 64
-    sizes = materialise(members.groupBy("bundle").agg(F.sum(length).alias("bytes")).withColumn(
-        "blocks", F.ceil(F.col("bytes") / block_bytes)), "near-duplicates")
+    sizes = materialise(members.groupBy("bundle").agg(F.sum(length).alias("bytes"), F.count("*").alias("held")).where(
+        "held > 1").withColumn("blocks", F.ceil(F.col("bytes") / block_bytes)), "near-duplicates")
     shared = max(1, math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 0) / (block_bytes / 8)))
     dealt = members.join(sizes.select("bundle", "blocks"), "bundle").select(
         "node", "bundle", "blocks", "size", F.lit(False).alias("probe"),
