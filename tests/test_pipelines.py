@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.plans import loading, streams
 from wardlake.schemas import HOSPITAL_TABLES
+from wardlake.sources.files import ingest_csv
 from wardlake.sources.tables import read_table
 from wardlake.streaming import jobs as J
 
@@ -113,7 +114,6 @@ def test_streams_match_batch_results(spark, data_root):
 def test_csv_ingest_round_trip(spark, data_root, scratch):
     """Header CSV with dates as text and mixed-case headers loads back to the same typed rows."""
     from wardlake.schemas import HOSPITAL_SCHEMAS
-    from wardlake.sources.files import ingest_csv
 
     original = read_table(spark, os.path.join(data_root, "sf0.001"), "encounters")
     folder = _fresh(scratch)
@@ -182,3 +182,23 @@ def test_csv_folder_becomes_bronze_tables(spark, data_root, scratch):
         loaded = spark.table(f"raw_{name}").drop("_ingested_at", "_source_file")
         assert loaded.schema.simpleString() == original.schema.simpleString()
     assert loading.load_csv_folder(spark, _fresh(scratch), root=f"{folder}/lake2").count() == 0
+
+
+def test_claim_files_load_by_column_name_and_missing_files_are_skipped(spark, scratch):
+    """Made-up drug events with one more column than declared, in another order."""
+    folder = _fresh(scratch)
+    rows = spark.createDataFrame([("50.00", "x", "Aspirin", "20080105", "B1")], "TOT_RX_CST_AMT string, NEW_COLUMN string, DRUG_NAME string, SRVC_DT string, DESYNPUF_ID string")
+    rows.write.option("header", True).csv(f"{folder}/events")
+    report = loading.load_claim_files(
+        spark, {"prescription": f"{folder}/events", "inpatient": f"{folder}/none"}, root=f"{folder}/lake").collect()
+    assert [(r.table_name, r.rows_written) for r in report] == [("cms_prescription", 1)]
+    row = spark.table("raw_cms_prescription").first()
+    assert (row.DESYNPUF_ID, row.DRUG_NAME, float(row.TOT_RX_CST_AMT), str(row.SRVC_DT)) == ("B1", "Aspirin", 50.0, "2008-01-05")
+
+
+def test_line_breaks_in_quoted_fields_do_not_tear_rows(spark, scratch):
+    """Made-up notes, one over two lines."""
+    folder = _fresh(scratch)
+    spark.createDataFrame([("id,note\n1,\"first line\nsecond line\"\n2,short",)], "value string").coalesce(1).write.text(f"{folder}/notes.csv")
+    loaded = ingest_csv(spark, f"{folder}/notes.csv", "2025-01-15", multi_line=True)
+    assert sorted((r.id, r.note) for r in loaded.collect()) == [("1", "first line\nsecond line"), ("2", "short")]

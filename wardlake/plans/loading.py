@@ -108,12 +108,14 @@ def load_tables(spark: SparkSession, data_dir: str, tables, as_of=DEFAULT_AS_OF,
 
 
 def load_csv_folder(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root: str | None = None,
-                    schemas=None) -> DataFrame:
+                    schemas=None, multi_line: bool = True) -> DataFrame:
     """Load every ``*.csv`` file in ``folder`` into bronze table ``raw_<lower-case stem>``.
 
     The files are listed with Spark's binary-file source (paths only, no
     contents read). Stems with a declared schema are typed by it; others stay
     text. An empty folder only warns. Reports rows and source columns per table.
+    Quoted fields may hold line breaks, as clinical notes do; without any,
+    ``multi_line=False`` lets Spark split large files.
     """
     import os
 
@@ -132,7 +134,7 @@ def load_csv_folder(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root:
     report, entries = [], []
     for path in paths:
         stem = os.path.splitext(os.path.basename(path))[0].lower()
-        df = ingest_csv(spark, path, as_of, schemas.get(stem))
+        df = ingest_csv(spark, path, as_of, schemas.get(stem), multi_line)
         columns = len(df.columns) - 2
         table = BRONZE_PREFIX + stem
         snap, rows = write_snapshot(df, table, as_of, root)
@@ -143,6 +145,32 @@ def load_csv_folder(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, root:
     return literal_rows(spark, report, LOAD_REPORT_SCHEMA)
 
 
+def load_claim_files(spark: SparkSession, paths: dict[str, str], as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Load Medicare claim files (kind to path) into typed bronze tables ``raw_cms_<kind>``.
+
+    A missing file is skipped with a warning. Reports rows and columns per table.
+    """
+    from wardlake.operators.medicare import ingest_cms
+
+    root = root or lake_root(spark)
+    report, entries = [], []
+    for kind, source in paths.items():
+        try:
+            df = ingest_cms(spark, source, kind, as_of)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("no %s claims at %s; skipped", kind, source)
+            continue
+        table = f"{BRONZE_PREFIX}cms_{kind}"
+        snap, rows = write_snapshot(df, table, as_of, root)
+        register_table(spark, table, snap, comment=f"Medicare {kind} file", tags={"layer": "bronze"})
+        entries.append((table, as_of, snap, rows, source))
+        report.append((f"cms_{kind}", rows, rows, len(df.columns) - 2))
+    record_publishes(spark, root, entries)
+    return literal_rows(spark, report, LOAD_REPORT_SCHEMA)
+
+
 def load_hospital_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Load the eleven raw hospital tables into stamped bronze tables."""
     return load_tables(spark, data_dir, HOSPITAL_TABLES, as_of)

@@ -3,8 +3,8 @@
 Production extracts arrive as header CSV (hospital, Medicare) or a
 tab-separated text export (mortality). Schemas are declared, never inferred:
 inference costs a full extra pass and strips leading zeros from codes.
-Multi-line records make a CSV file unsplittable, so ``multi_line`` is off
-unless the caller needs it.
+Multi-line records make a CSV file unsplittable, so the readers take them only
+with ``multi_line``; the folder loader sets it.
 """
 
 from __future__ import annotations
