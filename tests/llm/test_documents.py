@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.exact_duplicates import exact_duplicates
 from wardlake.llm.language_model import Discounts, score_documents
-from wardlake.llm.licenses import scan_licenses
+from wardlake.llm.licenses import license_texts, scan_licenses
 from wardlake.llm.mixing import mix_sources
 from wardlake.llm.near_duplicates import near_duplicates
 from wardlake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -170,6 +170,28 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     assert scan_licenses(files).count() == len(rows)
 
 
+def test_licence_files_and_standard_headers_are_compared_as_a_whole(spark):
+    """Full texts under a made-up copyright line, and headers as source files carry them."""
+    gnu = ["Copyright (C) 2011 Example Authors", "", "This program is free software; you can redistribute it and/or modify",
+           "it under the terms of the GNU General Public License as published by", "the Free Software Foundation; either version {} of the License, or",
+           "(at your option) any later version.", "", "This program is distributed in the hope that it will be useful,",
+           "but WITHOUT ANY WARRANTY. See the GNU General Public License for more details."]
+    want, rows = {}, []
+    for name, text in license_texts().items():
+        rows += [(f"{name}/LICENSE", "Copyright (c) 2011 Example Authors\n\n" + text), (f"{name}/src/a.py", "print(1)")]
+        want |= {f"{name}/LICENSE": (name, "file"), f"{name}/src/a.py": (name, "directory")}
+    for version in "23":
+        lines = [line.format(version) for line in gnu]
+        rows += [(f"{version}/a.py", "\n".join(f"# {line}" for line in lines) + "\n\nimport os\n"),
+                 (f"{version}/a.c", "/* " + "\n   ".join(lines) + " */\n#include <stdio.h>\n")]
+        want |= {f"{version}/a.{end}": (f"GPL-{version}.0", "file") for end in ("py", "c")}
+    text = "/*\n" + license_texts()["BSD-2-Clause"] + "*/\nint main() { puts(\"Released under the MIT License\"); }"
+    rows.append(("bsd/a.c", text))
+    files = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "file_id long, path string, text string")
+    got = {rows[r.file_id][0]: (r.license, r.found_in) for r in scan_licenses(files).collect()}
+    assert got == want | {"bsd/a.c": ("BSD-2-Clause", "file")}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     for result in (near_duplicates(none), exact_duplicates(none), mix_sources(none), score_documents(none, F.lit(False)),
