@@ -66,6 +66,18 @@ def test_near_duplicates_match_all_pairs(docs, texts, width, block_bytes):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+@pytest.mark.parametrize("larger", [39, 40])
+def test_near_duplicates_find_a_partner_that_exceeds_the_sketch(spark, larger):
+    """Made-up pairs: 32 pairs of words, and the same with some more at the end."""
+    rows = []
+    for pair in range(40):
+        said = [f"p{pair}w{i}" for i in range(larger + 1)]
+        rows += [(2 * pair, " ".join(said[:33])), (2 * pair + 1, " ".join(said))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
+        i: (larger if i % 2 else 32, i - i % 2) for i in range(80)}
+
+
 @pytest.mark.parametrize("chunk_hash", [F.xxhash64, lambda c: F.xxhash64(c) * 0])
 def test_exact_duplicates_match_a_dictionary_even_if_chunks_collide(docs, texts, chunk_hash):
     groups = defaultdict(list)

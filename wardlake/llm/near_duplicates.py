@@ -128,14 +128,16 @@ def _least_shared(size: int, percent: int, k: int) -> int:
     """Retained values that a set of ``size`` shingles shares with any similar set."""
     s = percent / 100
     if size <= k:
-        return max(1, math.ceil(s * size - 1e-9))
+        # A larger set may not retain some of the common values, at most as many as it drops.
+        common = [math.ceil(s * (size + other) / (1 + s) - 1e-9) - max(0, other - k) for other in range(size, size * 100 // percent + 1)]
+        return max(1, min(math.ceil(s * size - 1e-9), *common))
     return max(1, math.floor(s * k - 5 * math.sqrt(k * s * (1 - s))))
 
 
 def _rare_lists(nodes: DataFrame, percent: int, k: int) -> DataFrame:
     """(bundle, node, size) for the rarest retained values of each node, where a value has two nodes or more."""
-    needed = F.when(F.col("size") <= k, F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100 - 1e-9))).otherwise(
-        _least_shared(k + 1, percent, k))
+    needed = F.element_at(F.array(*[F.lit(_least_shared(size, percent, k)) for size in range(1, k + 2)]),
+                          F.least("size", F.lit(k + 1)).cast("int"))
     entries = nodes.select("node", "size", F.explode("sketch").alias("value"))
     common = materialise(entries.groupBy("value").agg(F.count("*").alias("held_by")).where("held_by > 1"), "near-duplicates")
     shared = entries.join(small_side(common, common.count()), "value")
