@@ -14,10 +14,10 @@ from wardlake.llm.chat import format_conversations, read_examples
 from wardlake.llm.neighbours import nearest_neighbours
 from wardlake.llm.packing import fill_bins, pack_documents
 from wardlake.llm.token_files import code_lengths, read_token_files, write_token_files
-from wardlake.llm.tokens import TokenEncoder
 
 # Blanks of all kinds, control strings and one long word, made up to be hard to cut.
-TEXTS = [None, "", " ", "  a", "a  b", "a \n b", "a\n b ", "x　y", "a\x85 b", "<|endoftext|> a", "don't 's", "a\x1c b", "É ́a",
+TEXTS = [None, "", " ", "  a", "a  b", "a \n b", "a\n b ", "x　y", "a\x85 b", "<|endoftext|> a", "x<|endoftext|>y z  <|endoftext|>",
+         "a <|endoftext|>\n b <|startoftext|> c<|ENDOFTEXT|>", "don't 's", "a\x1c b", "É ́a",
          "ΣΑΣ ΑΣ", "a" * 3000, " lead", "trail ", "one two. " * 900, "one two. " * 900]
 
 
@@ -28,7 +28,9 @@ def tokenizer(name):
 
 
 def plain_ids(path, text):
-    return [*TokenEncoder(path).tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    from tokenizers import Tokenizer
+
+    return [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, 2]
 
 
 def checksum(ids):

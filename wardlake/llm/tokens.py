@@ -45,14 +45,16 @@ class _Known(dict):
 
 
 class TokenEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
+
+    Special tokens that a text holds get their own ids; none are added.
+    """
 
     def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             self.blanks = _use_of_blanks(json.load(file))
         self.known = _Known()
