@@ -67,8 +67,8 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def tag_maps(tags: DataFrame) -> DataFrame:
-    """Per product: map of tag key to value."""
-    return tags.groupBy("product_id").agg(
+    """Per product: map of tag key to value, the greatest one where a key is repeated."""
+    return tags.where("key is not null").groupBy("product_id", "key").agg(F.max("value").alias("value")).groupBy("product_id").agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value")))).alias("tags")
     )
 
