@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.chat import format_conversations, read_examples
 from wardlake.llm.exact_duplicates import exact_duplicates
+from wardlake.llm.jaccard_join import similar_documents
 from wardlake.llm.language_model import score_documents
 from wardlake.llm.mixing import mix_sources
 from wardlake.llm.near_duplicates import near_duplicates
 from wardlake.llm.neighbours import nearest_neighbours
 from wardlake.llm.packing import pack_documents
+from wardlake.llm.repetitions import collapse_repetitions
 from wardlake.llm.storage import materialise, small_side
 from wardlake.llm.token_files import read_token_files, write_token_files
 from wardlake.llm.tokens import tokenizer_file
@@ -85,6 +87,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 over runs of four words."""
+    return similar_documents(_table(spark, data_dir, "documents"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Longest periodic run of each text, and check sums of all its runs and of the text without repetitions."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return collapse_repetitions(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(text, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 # Stages of the corpus pipeline: each takes documents and returns those that go on.
 
 
