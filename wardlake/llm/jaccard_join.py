@@ -52,11 +52,11 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85, orders
     known = rows.join(small_side(copies, copies.count()), ["hash_a", "hash_b"], "left").withColumn(
         "node", F.when(held, F.coalesce("first_id", "doc_id")).otherwise(F.col("doc_id")))
     nodes = known.where(held & (F.col("node") == F.col("doc_id")))
-    groups = _grouped(nodes.select("node", F.lit(0).cast("long").alias("bundle"), "n_shingles", "early", "pool"), percent)
+    groups = _grouped(nodes.select("node", "n_shingles", "early", "pool"), percent)
     sets = materialise(_full_sets(docs, groups, width), "similar-documents", "lz4")
     for seed in range(1, orders):
         pools = sets.join(small_side(groups, groups.count()), "node").select("node", "bundle", "values").mapInArrow(
-            _pools(seed, percent), "node long, bundle long, n_shingles long, early long, pool array<long>")
+            _pools(seed, percent), "node long, n_shingles long, early long, pool array<long>")
         groups = _grouped(pools, percent)
     found = connected_components(_links(groups, sets, percent, orders, block_bytes))
     return known.select("doc_id", "n_shingles", "node").join(small_side(found, found.count()), "node", "left").select(
@@ -68,14 +68,14 @@ def _prefix(size, percent: int):
     return size * (100 - percent) // 100 + 1
 
 
-def _scrambled(values: np.ndarray, seed: int) -> np.ndarray:
-    """Tokens of one order: shingles renamed one-to-one."""
-    return mixed(values ^ mixed(np.array([seed + 1], np.uint64)))
+def _scrambled(values: np.ndarray, seed: int, bundle: int = 0) -> np.ndarray:
+    """Tokens of one order: shingles renamed one-to-one, unlike those of other bundles."""
+    return mixed(mixed(values ^ mixed(np.array([seed + 1], np.uint64))) ^ np.uint64(bundle % 2**64))
 
 
-def _pool(values: np.ndarray, seed: int, percent: int) -> tuple[int, np.ndarray]:
+def _pool(values: np.ndarray, percent: int, seed: int = 0, bundle: int = 0) -> tuple[int, np.ndarray]:
     """Tokens from which a set's prefix is chosen: the early ones, or all where these are too few."""
-    tokens = _scrambled(values, seed)
+    tokens = _scrambled(values, seed, bundle)
     early = tokens[tokens < _EARLY]
     return len(early), (early if len(early) >= _prefix(len(values), percent) else tokens).view(np.int64)
 
@@ -90,7 +90,7 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for text in batch.column(1):
                 found = shingle_set(hashes.of(words_of(text.as_py())), width)
                 whole = xxhash.xxh3_128_intdigest(found.tobytes())
-                rows.append((len(found), (whole >> 64) - 2**63, whole % 2**64 - 2**63, *_pool(found, 0, percent)))
+                rows.append((len(found), (whole >> 64) - 2**63, whole % 2**64 - 2**63, *_pool(found, percent)))
             sizes, a, b, early, pools = zip(*rows) if rows else [()] * 5
             yield pa.record_batch(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, a, b, early)), _lists(pools)],
@@ -109,29 +109,30 @@ def _pools(seed: int, percent: int):
     def run(batches):
         for batch in batches:
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(2)]
-            early, pools = zip(*[_pool(x, seed, percent) for x in sets]) if sets else ((), ())
+            early, pools = zip(*[_pool(x, percent, seed, b) for x, b in zip(sets, batch.column(1).to_pylist())]) if sets else ((), ())
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), pa.array([len(x) for x in sets], pa.int64()), pa.array(early, pa.int64()), _lists(pools)],
-                ["node", "bundle", "n_shingles", "early", "pool"])
+                [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(early, pa.int64()), _lists(pools)],
+                ["node", "n_shingles", "early", "pool"])
 
     return run
 
 
 def _grouped(pools: DataFrame, percent: int) -> DataFrame:
     """(node, bundle) where the nodes of a bundle are connected by shared prefix tokens; nodes that share none are left out."""
-    token = ["bundle", "token"]
-    entries = pools.select("node", "bundle", "n_shingles", "early", F.explode("pool").alias("token"))
-    common = materialise(entries.groupBy(*token).agg(F.count("*").alias("held_by")).where("held_by > 1"), "similar-documents")
+    entries = pools.select("node", F.explode("pool").alias("token"))
+    common = materialise(entries.groupBy("token").agg(F.count("*").alias("held_by")).where("held_by > 1"), "similar-documents")
+    # Both sides are dealt out by token at any size; only what is left of the entries meets the sizes of its sets.
+    shared = entries.join(common.hint("shuffle_hash"), "token").join(pools.select("node", "n_shingles", "early"), "node")
     first = F.col("token").between(0, _EARLY - 1)
-    shared = entries.join(small_side(common, common.count()), token).withColumn("late", (~first).cast("int"))
+    shared = shared.withColumn("late", (~first).cast("int"))
     # Tokens that no other node holds come before the shared ones and are only counted.
     tier = Window.partitionBy("node").orderBy("late")
     place = Window.partitionBy("node").orderBy("late", "held_by", "token")
     alone = F.when(first, F.col("early")).otherwise(F.col("n_shingles")) - F.count("*").over(tier)
     prefixes = materialise(shared.withColumn("place", alone + F.row_number().over(place)).where(
-        F.col("place") <= F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1).select("node", *token), "similar-documents")
-    lists = prefixes.groupBy(*token).agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most").drop("most")
-    edges = prefixes.join(lists, token).select(F.col("node").alias("a"), "b")
+        F.col("place") <= F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1).select("node", "token"), "similar-documents")
+    lists = prefixes.groupBy("token").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most").drop("most")
+    edges = prefixes.join(lists, "token").select(F.col("node").alias("a"), "b")
     return materialise(connected_components(edges).select("node", F.col("root").alias("bundle")), "similar-documents")
 
 
