@@ -622,3 +622,35 @@ def governance_kpis(c: dict, as_of, active_days: int = 30) -> DataFrame:
                                                                 F.coalesce(F.col(m), F.lit(0)).cast("double").alias("value"))
                                                        for m in ("products", "pending_requests", "active_access", "quality_alerts")])))
     return platform_long.unionByName(steward_long).unionByName(consumer_long)
+
+
+SLA_METRICS = ["COMPLETENESS", "UNIQUENESS", "FRESHNESS", "REFERENTIAL_INTEGRITY", "VALUE_RANGE"]
+
+
+def validate_tags_and_slas(entries: DataFrame) -> DataFrame:
+    """Rules that each product tag and each service-level threshold of a catalog export breaks.
+
+    Tags are known by their product and their ``position`` in its list. ``repeated`` marks
+    every occurrence of a key, or of a product's metric, but the first.
+    """
+    products = entries.where("entry_type = 'data_products'")
+
+    def broken(**rules: F.Column) -> F.Column:
+        return F.array_compact(F.array(*[F.when(F.coalesce(rules[n], F.lit(True)), F.lit(n)) for n in sorted(rules)])).alias("broken_rules")
+
+    keys = F.transform("tags", lambda t: t["key"])
+    tags = products.select("entry_id", keys.alias("keys"), F.posexplode("tags").alias("at", "tag"))
+    key, value = F.col("tag.key"), F.col("tag.value")
+    before = F.array_position("keys", key) <= F.col("at")
+    tags = tags.select(
+        F.lit("tag").alias("record_type"), F.col("entry_id").alias("record_id"), (F.col("at") + 1).cast("int").alias("position"),
+        broken(key=key == "", value=value == "", repeated=F.coalesce((key != "") & before, F.lit(False))))
+    slas = entries.where("entry_type = 'quality_slas'")
+    first = slas.where("product_id IS NOT NULL AND metric IS NOT NULL").groupBy("product_id", "metric").agg(F.min("entry_id").alias("first_id"))
+    known = products.select(F.col("entry_id").alias("product_id"), F.lit(True).alias("known"))
+    value = F.col("threshold")
+    slas = slas.join(first, ["product_id", "metric"], "left").join(known, "product_id", "left").select(
+        F.lit("sla").alias("record_type"), F.col("entry_id").alias("record_id"), F.lit(None).cast("int").alias("position"),
+        broken(product=F.col("known").isNull(), metric=~F.col("metric").isin(SLA_METRICS), operator=~F.col("operator").isin("GTE", "LTE"),
+               threshold=F.isnan(value) | ~value.between(0, 100), repeated=F.coalesce(F.col("first_id") < F.col("entry_id"), F.lit(False))))
+    return tags.unionByName(slas)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import age_in_years
+from wardlake.functions.dates import age_in_years, as_of_literal, days_between, utc_date
 from wardlake.functions.text import (
     LAB_CATEGORY_PATTERNS,
     first_number,
@@ -101,3 +101,28 @@ def approx_lab_value_quantiles(labs: DataFrame, accuracy: int = 10_000) -> DataF
         F.percentile_approx("result_numeric", [0.5, 0.9], accuracy).alias("q"),
     )
     return agg.select("test_name", "results", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+#: Starts of the ICD-10 codes of diabetes mellitus.
+DIABETES_CODES = r"^\s*(?i:E08|E09|E10|E11|E13)"
+
+
+def diabetes_care_gaps(patients: DataFrame, diagnoses: DataFrame, labs: DataFrame, as_of,
+                       test_days: int = 365, control_limit: float = 9.0) -> DataFrame:
+    """Living diabetic patients with their latest HbA1c test, whether one is due, and whether the value is too high.
+
+    Diagnoses count if undated or dated up to ``as_of``, tests only if dated. Of tests at the same
+    time the one with the highest ``lab_result_id`` counts. Repeated rows change nothing.
+    """
+    now = as_of_literal(as_of)
+    diabetic = diagnoses.where(F.col("diagnosis_code").rlike(DIABETES_CODES) & (
+        F.col("diagnosis_date").isNull() | (F.col("diagnosis_date") <= now))).select("patient_id").distinct()
+    tests = labs.where(F.lower("test_name").contains("a1c") & (F.col("test_date") <= now))
+    latest = with_lab_flags(tests).groupBy("patient_id").agg(F.max_by(
+        F.struct("test_date", "result_numeric"), F.struct("test_date", "lab_result_id")).alias("last"))
+    listed = patients.where(~F.col("status").eqNullSafe(F.lit("Deceased"))).select("patient_id").join(diabetic, "patient_id", "left_semi")
+    days = days_between(F.col("last.test_date"), now)
+    return listed.join(latest, "patient_id", "left").select(
+        "patient_id", utc_date(F.col("last.test_date")).alias("last_test_date"), F.col("last.result_numeric").alias("last_value"),
+        days.alias("days_since_test"), F.coalesce(days > test_days, F.lit(True)).alias("is_overdue"),
+        F.coalesce(F.col("last.result_numeric") > control_limit, F.lit(False)).alias("is_uncontrolled"))

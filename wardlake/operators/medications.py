@@ -10,10 +10,10 @@ per distinct medication name; that result is ranked by a distributed sort
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import age_in_years, as_of_literal, days_between
+from wardlake.functions.dates import age_in_years, as_of_literal, days_between, utc_date
 from wardlake.operators import sequencing as S
 
 
@@ -100,3 +100,30 @@ def active_polypharmacy_patients(prescriptions: DataFrame, as_of, threshold: int
         "patient_id", F.size("medication_names").cast("long").alias("active_medications"),
         "medication_names",
     ).filter(F.col("active_medications") >= threshold)
+
+
+def medication_adherence(prescriptions: DataFrame, first_day: str, last_day: str, adherent: float = 0.8) -> DataFrame:
+    """Share of days on which a patient was supplied with a medication, from the first supplied day of a period to its end.
+
+    A prescription supplies every day from ``start_date`` to ``end_date``, or without end. Names are
+    compared without case and outer blanks. Rows without patient, name or start and rows that end
+    before they start supply nothing. Overlapping prescriptions are joined as intervals:
+    of those that start on one day only the longest counts, so no patient has more rows than
+    the period has days, and no row is expanded into days.
+    """
+    start, end = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    name = F.lower(F.regexp_replace("medication_name", r"^\s+|\s+$", ""))
+    begun, ended = utc_date(F.col("start_date")), F.coalesce(utc_date(F.col("end_date")), end)
+    supplied = prescriptions.where(F.col("patient_id").isNotNull() & (name != "") & (F.col("end_date").isNull() | (begun <= ended))).select(
+        "patient_id", name.alias("medication"), F.greatest(begun, start).alias("begin"), F.least(ended, end).alias("end")).where(
+        begun.isNotNull() & (F.col("begin") <= F.col("end")))
+    longest = supplied.groupBy("patient_id", "medication", "begin").agg(F.max("end").alias("end"))
+    earlier = Window.partitionBy("patient_id", "medication").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    # Days that an earlier interval covers don't count again.
+    fresh = F.greatest(F.col("begin"), F.date_add(F.max("end").over(earlier), 1))
+    new_days = F.greatest(F.lit(0), F.datediff("end", fresh) + 1)
+    return longest.withColumn("new_days", new_days).groupBy("patient_id", "medication").agg(
+        F.min("begin").alias("first_day"), F.sum("new_days").cast("int").alias("days_covered")).withColumn(
+        "days_in_period", F.datediff(end, "first_day") + 1).withColumn("adherence", F.col("days_covered") / F.col("days_in_period")).select(
+        "patient_id", "medication", "first_day", "days_in_period", "days_covered", "adherence",
+        (F.col("adherence") >= adherent).alias("is_adherent"))

@@ -308,3 +308,22 @@ def phi_scan_tables(tables: dict[str, DataFrame], patterns=PHI_VALUE_PATTERNS) -
 
 
 PATIENT_RESEARCH_DROP = IDENTIFIER_COLUMNS + LOCATION_COLUMNS
+
+
+def release_research_cohort(cohort: DataFrame, smallest: int = 10) -> DataFrame:
+    """Rows of the de-identified cohort in which every group of look-alikes has ``smallest`` patients or more.
+
+    Look-alikes share gender, age group and ZIP code, NULL included. In a smaller group the ZIP
+    code is removed first; rows whose new group is still too small are withheld.
+    """
+    look = ["gender", "age_group", "zip_code"]
+
+    def with_size(rows: DataFrame, name: str) -> DataFrame:
+        # Groups are counted before they are joined, so a large group is never gathered.
+        sizes = rows.groupBy(*look).agg(F.count("*").alias(name)).withColumnsRenamed({c: f"_{c}" for c in look})
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in look]
+        return rows.join(sizes, same).drop(*[f"_{c}" for c in look])
+
+    coarse = with_size(cohort, "found").withColumn("zip_code", F.when(F.col("found") >= smallest, F.col("zip_code"))).drop("found")
+    return with_size(coarse, "group_size").where(F.col("group_size") >= smallest).select(
+        "patient_id", *look, "group_size", "total_encounters", "total_lab_tests", "unique_diagnoses", "comorbidity_index", "utilization_level")

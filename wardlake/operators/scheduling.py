@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import as_of_literal, days_between, utc_date
@@ -233,3 +233,32 @@ def bed_utilization(admissions: DataFrame, beds: DataFrame, departments: DataFra
         "avg_length_of_stay_days", "min_length_of_stay_days", "max_length_of_stay_days",
         "stddev_length_of_stay_days", "bed_turnover_rate", "avg_daily_census",
     )
+
+
+def bed_list(departments: DataFrame) -> DataFrame:
+    """One row per bed of the departments' bed lists."""
+    return departments.select("department_id", F.inline("beds"))
+
+
+def daily_inpatient_census(admissions: DataFrame, as_of) -> DataFrame:
+    """Per department and day: stays that begin, stays that end, and patients present at the end of the day.
+
+    Days run from the first admission of any department to ``as_of``. Left out are
+    admissions without department or date, after ``as_of``, or discharged before the day they
+    began. Each stay adds one on its first day and takes one away on its last, so the census
+    is a running sum over days, and stays are never expanded into days.
+    """
+    last = utc_date(as_of_literal(as_of))
+    begun, ended = utc_date(F.col("admission_date")), utc_date(F.col("discharge_date"))
+    valid = admissions.where("department_id IS NOT NULL AND admission_date IS NOT NULL").where(
+        (begun <= last) & (ended.isNull() | (ended >= begun)))
+    changes = valid.select("department_id", F.inline(F.array(
+        F.struct(begun.alias("census_date"), F.lit(1).alias("begins"), F.lit(0).alias("ends")),
+        F.struct(ended.alias("census_date"), F.lit(0).alias("begins"), F.lit(1).alias("ends"))))).where(
+        F.col("census_date") <= last).groupBy("department_id", "census_date").agg(
+        F.sum("begins").alias("admissions"), F.sum("ends").alias("discharges"))
+    first = changes.select(F.min("census_date")).scalar()
+    calendar = changes.select("department_id").distinct().withColumn("census_date", F.explode(F.sequence(first, last)))
+    so_far = Window.partitionBy("department_id").orderBy("census_date")
+    return calendar.join(changes, ["department_id", "census_date"], "left").na.fill(0, ["admissions", "discharges"]).withColumn(
+        "census", F.sum(F.col("admissions") - F.col("discharges")).over(so_far))

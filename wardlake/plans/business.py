@@ -99,3 +99,24 @@ def provider_directory(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                               encounters=read_table(spark, data_dir, "encounters"),
                               appointments=read_table(spark, data_dir, "appointments"))
     return publish_product(df, "provider_directory", as_of) if publish else df
+
+
+def bed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beds per department, by the departments' bed lists."""
+    return S.bed_inventory(S.bed_list(read_table(spark, data_dir, "departments")))
+
+
+def admission_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.admission_stats(read_table(spark, data_dir, "admissions"))
+
+
+def bed_utilization(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build and publish bed use per department."""
+    departments = read_table(spark, data_dir, "departments")
+    df = S.bed_utilization(read_table(spark, data_dir, "admissions"), S.bed_list(departments), departments)
+    return publish_product(df, "bed_utilization", as_of)
+
+
+def daily_inpatient_census(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Inpatients per department and day up to ``as_of``."""
+    return S.daily_inpatient_census(read_table(spark, data_dir, "admissions"), as_of)

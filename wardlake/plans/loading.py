@@ -152,20 +152,34 @@ def load_claim_files(spark: SparkSession, paths: dict[str, str], as_of=DEFAULT_A
     """
     from wardlake.operators.medicare import ingest_cms
 
-    root = root or lake_root(spark)
-    report, entries = [], []
+    frames = {}
     for kind, source in paths.items():
         try:
-            df = ingest_cms(spark, source, kind, as_of)
+            frames[kind] = ingest_cms(spark, source, kind, as_of)
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
             log.warning("no %s claims at %s; skipped", kind, source)
-            continue
+    return _load_claims(spark, frames, as_of, root, paths)
+
+
+def load_claim_lines(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Load the table of mixed Medicare lines into the same bronze tables as ``load_claim_files``."""
+    from wardlake.operators.medicare import LINE_COLUMNS, claims_from_lines
+
+    lines = read_table(spark, data_dir, "cms_lines")
+    frames = {kind: stamp_ingest(claims_from_lines(lines, kind), as_of) for kind in LINE_COLUMNS}
+    return _load_claims(spark, frames, as_of, root, dict.fromkeys(frames, data_dir))
+
+
+def _load_claims(spark: SparkSession, frames: dict[str, DataFrame], as_of, root: str | None, sources: dict[str, str]) -> DataFrame:
+    root = root or lake_root(spark)
+    report, entries = [], []
+    for kind, df in frames.items():
         table = f"{BRONZE_PREFIX}cms_{kind}"
         snap, rows = write_snapshot(df, table, as_of, root)
         register_table(spark, table, snap, comment=f"Medicare {kind} file", tags={"layer": "bronze"})
-        entries.append((table, as_of, snap, rows, source))
+        entries.append((table, as_of, snap, rows, sources[kind]))
         report.append((f"cms_{kind}", rows, rows, len(df.columns) - 2))
     record_publishes(spark, root, entries)
     return literal_rows(spark, report, LOAD_REPORT_SCHEMA)

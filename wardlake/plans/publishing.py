@@ -20,6 +20,7 @@ PRODUCT_COMMENTS = {
     "population_health": "De-identified patient and diagnosis statistics by age band and gender",
     "diagnosis_prevalence": "Patients and records per diagnosis code, age band and gender",
     "deidentified_cohorts": "One de-identified research row per patient",
+    "research_cohort_release": "De-identified patients, each alike at least nine others",
     "cdc_mortality_analysis": "Mortality rates by state, year and cause with rank, trend and gender ratio",
     "cms_claims_analysis": "Medicare beneficiaries with utilization, cost and risk tier",
     "cms_prescription_analysis": "Medicare beneficiaries with drug event measures",
@@ -33,7 +34,7 @@ PRODUCT_DOMAINS = {
     "appointment_analytics": "operational", "appointment_hourly_distribution": "operational",
     "bed_utilization": "operational", "provider_directory": "provider",
     "population_health": "research", "diagnosis_prevalence": "research",
-    "deidentified_cohorts": "research", "cdc_mortality_analysis": "research",
+    "deidentified_cohorts": "research", "research_cohort_release": "research", "cdc_mortality_analysis": "research",
 }
 
 

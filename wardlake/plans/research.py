@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators import labs as L
@@ -12,6 +14,8 @@ from wardlake.plans.publishing import publish_product
 from wardlake.schemas import HOSPITAL_TABLES
 from wardlake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def typed_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mo.type_mortality(read_table(spark, data_dir, "mortality"))
@@ -90,6 +94,14 @@ def cohort_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     return P.cohort_summary(_cohorts(spark, data_dir, as_of))
 
 
+def release_research_cohort(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish the cohort rows that blend in with at least nine others, and log how many were withheld."""
+    cohort = publish_product(_cohorts(spark, data_dir, as_of), "deidentified_cohorts", as_of)
+    released = publish_product(P.release_research_cohort(cohort), "research_cohort_release", as_of)
+    log.warning("research cohort: %d rows withheld", cohort.count() - released.count())
+    return released
+
+
 def pseudonymize(spark: SparkSession, data_dir: str) -> DataFrame:
     enc = read_table(spark, data_dir, "encounters").select("encounter_id", "patient_id")
     return P.pseudonymize(enc, "patient_id", alias="patient_key")
