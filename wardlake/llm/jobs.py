@@ -106,38 +106,55 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
 
 
 # Stages of the corpus pipeline: each takes documents and returns those that go on.
+#
+# Operators name rows by ``doc_id``, which may be missing or occur twice. The stages
+# therefore give them a hash of id and text instead, so that a decision meets the very row
+# it was made for. Rows equal in both share every decision.
+
+KEY = "_row_key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model fitted on all labels does not call toxic."""
-    scores = score_toxicity(docs, train_toxicity(docs, _table(spark, data_dir, "labels")))
+    """Documents that a model fitted on all labels does not call toxic; a null text is not toxic."""
+    scores = score_toxicity(_by_key(docs), train_toxicity(docs, _table(spark, data_dir, "labels")))
     return _without(docs, scores.where(F.col("score") >= TOXIC_FROM))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """One row of every group of equal texts, null and empty ones together; repeated rows are such a group."""
+    left = _without(docs, exact_duplicates(_by_key(docs)).where("not kept")).withColumn(KEY, _key())
+    repeated = materialise(left.groupBy(KEY).count().where("count > 1").select(KEY), "pipeline")
+    repeated = small_side(repeated, repeated.count())
+    single = left.join(repeated, KEY, "left_anti")
+    return single.unionByName(left.join(repeated, KEY, "left_semi").dropDuplicates([KEY])).drop(KEY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group that shares four fifths of its runs of five words."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of every group that shares four fifths of its runs of five words; one without words stays."""
+    return _without(docs, near_duplicates(_by_key(docs)).where("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; a row without ``doc_id`` stays as it is."""
-    copies = materialise(mix_sources(docs).select(F.col("doc_id").alias("id"), "copies").dropDuplicates(["id"]), "pipeline")
-    joined = docs.join(small_side(copies, copies.count()), docs["doc_id"] == copies["id"], "left")
-    times = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)).cast("int"))
-    return joined.withColumn("copy", F.explode(times)).select(*[docs[c] for c in docs.columns])
+    """Documents as often as the mix takes them; a null source is a source of its own."""
+    copies = materialise(mix_sources(_by_key(docs)).select(F.col("doc_id").alias(KEY), "copies").dropDuplicates([KEY]), "pipeline")
+    joined = docs.withColumn(KEY, _key()).join(small_side(copies, copies.count()), KEY)
+    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences of 1024 tokens: every piece with its ids and its place."""
+    """Training sequences of 1024 tokens: every piece with its ids and its place. A null text is one end token."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _key())
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` is not among the rejected; the texts only move where these are too many to send along."""
-    ids = materialise(rejected.select("doc_id").distinct(), "pipeline")
-    return docs.join(small_side(ids, ids.count()), "doc_id", "left_anti")
+    """Rows whose key is not among the rejected; the texts only move where these are too many to send along."""
+    keys = materialise(rejected.select(F.col("doc_id").alias(KEY)).distinct(), "pipeline")
+    return docs.withColumn(KEY, _key()).join(small_side(keys, keys.count()), KEY, "left_anti").drop(KEY)

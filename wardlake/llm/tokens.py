@@ -17,7 +17,12 @@ import numpy as np
 
 _LOADED: dict[str, TokenEncoder] = {}
 #: Texts are encoded in groups of about this many characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
+#: New words are encoded in one go, with a character between them that no word holds.
+_MARK = "\x01"
+_JOINED = 200
+#: Tokenizers part these from a letter before them.
+_CLOSING = frozenset(".,;:!?")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,6 +62,10 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             self.blanks = _use_of_blanks(json.load(file))
+        # Only the last id of the mark can't belong to a word.
+        mark = self.tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
+        self.mark, self.mark_bytes = mark[-1], 4 * len(mark)
+        self.closing = dict(zip(sorted(_CLOSING), self._ids(sorted(_CLOSING))))
         self.known = _Known()
         self.limit = limit
 
@@ -92,7 +101,7 @@ class TokenEncoder:
             found.append(ids if len(known.new) == met else None)
         new = list(dict.fromkeys(known.new))
         known.new.clear()
-        known.update(zip(new, self._ids([" " + word if lead else word for word in new])))
+        known.update(self._new_words(new))
         if lead:
             # A run of blanks is cut unlike a single one; such texts are encoded as they stand.
             known.update({word: None for word in new if not word or word[-1].isspace()})
@@ -100,6 +109,32 @@ class TokenEncoder:
             ids = self._joined(words) if ids is None else ids
             yield first + ids if ids is not None else next(iter(self._ids([text])))
 
+    def _new_words(self, words: list[str]) -> dict[str, bytes]:
+        """Words and their ids. A word with a closing mark has the ids of the bare word and those of the mark."""
+        closed = [w for w in words if w[-1:] in _CLOSING and w[-2:-1].isalpha()]
+        bare = dict.fromkeys(words)
+        for w in closed:
+            del bare[w]
+            if w[:-1] not in self.known:
+                bare[w[:-1]] = None
+        found = dict(self._bare_words(list(bare)))
+        for w in closed:
+            ids = found[w[:-1]] if w[:-1] in found else self.known[w[:-1]]
+            found[w] = ids + self.closing[w[-1]]
+        return found
+
+    def _bare_words(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Encode words in one go, but alone where a following blank could change them."""
+        alone = [w for w in words if not w or w[-1].isspace() or _MARK in w]
+        yield from zip(alone, self._ids([" " + w if self.blanks == "lead" else w for w in alone]))
+        kept = set(alone)
+        words = [w for w in words if w not in kept] if alone else words
+        for i in range(0, len(words), _JOINED):
+            part = words[i:i + _JOINED]
+            raw = next(iter(self._ids(["".join(f" {w} {_MARK}" for w in part)])))
+            ends = (4 * np.flatnonzero(as_ids(raw) == self.mark) + 4).tolist()
+            yield from zip(part, [raw[a:b - self.mark_bytes] for a, b in zip([0, *ends], ends)])
+
     def _joined(self, words: list[str]) -> bytes | None:
         try:
             return b"".join(map(self.known.__getitem__, words))
