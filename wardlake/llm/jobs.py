@@ -143,7 +143,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of 1024 tokens: every piece with its ids and its place. A null text is one end token."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True, known_words=250_000)
 
 
 def _key() -> Column:

@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.storage import materialise
-from wardlake.llm.tokens import encoder
+from wardlake.llm.tokens import KNOWN_WORDS, encoder, small_batches
 
 END = 2
 CAPACITY = 1024
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END,
-                   with_ids: bool = False) -> DataFrame:
+                   with_ids: bool = False, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Place every piece of every document in a sequence of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each text
@@ -37,9 +37,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     (from 0), ``start`` (tokens of the document before it), ``length``,
     ``ids_crc32``, ``sequence_id`` and ``offset`` (place in the sequence, without
     gaps), and with ``with_ids`` the piece's ``ids`` as little-endian unsigned
-    32-bit integers. Repeated rows are packed as often as they occur.
+    32-bit integers. Repeated rows are packed as often as they occur. ``known_words``
+    bounds the memory that workers spend on words met before.
     """
-    pieces = materialise(_pieces(docs, tokenizer, capacity, end, with_ids), "packing")
+    pieces = materialise(_pieces(docs, tokenizer, capacity, end, with_ids, known_words), "packing")
     found = pieces.groupBy("part", "length").agg(F.count("*").alias("pieces"))
     found = materialise(found, "packing")
     counts = {r["length"]: r["n"] for r in found.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
@@ -54,7 +55,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     ).select(*columns, *["ids"] * with_ids)
 
 
-def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, with_ids: bool) -> DataFrame:
+def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, with_ids: bool, known_words: int) -> DataFrame:
     """Pieces of every document, numbered by length within each task."""
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
               ("ids_crc32", pa.int64()), ("part", pa.int64()), ("nth", pa.int64())]
@@ -64,9 +65,9 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int, with_ids:
         from pyspark import TaskContext
 
         part, seen, closing = TaskContext.get().partitionId(), Counter(), end.to_bytes(4, "little")
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(_texts(batch.column(1)))):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer, known_words).encode(_texts(batch.column(1)))):
                 ids += closing
                 first = (len(ids) // 4 - 1) % capacity + 1
                 cuts = [0, *range(4 * first, len(ids) + 1, 4 * capacity)]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.storage import materialise
-from wardlake.llm.tokens import as_ids, encoder
+from wardlake.llm.tokens import as_ids, encoder, small_batches
 
 END = 2
 LONGEST = 20
@@ -75,7 +75,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _encoded(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     def run(batches):
         closing = end.to_bytes(4, "little")
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [x + closing for x in encoder(tokenizer).encode(t.as_py() for t in batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array([_narrow(x) for x in ids], pa.binary())], ["doc_id", "ids"])
 

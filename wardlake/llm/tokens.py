@@ -18,6 +18,8 @@ import numpy as np
 _LOADED: dict[str, TokenEncoder] = {}
 #: Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 500_000
+#: Words whose ids a worker keeps; a million take about 200 MB.
+KNOWN_WORDS = 1_000_000
 #: New words are encoded in one go, with a character between them that no word holds.
 _MARK = "\x01"
 _JOINED = 200
@@ -30,13 +32,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encoder(path: str) -> TokenEncoder:
-    """The encoder of a tokenizer file, loaded once per worker process."""
+def encoder(path: str, known_words: int = KNOWN_WORDS) -> TokenEncoder:
+    """The encoder of a tokenizer file, loaded once per worker process, which remembers up to ``known_words``."""
     if path not in _LOADED:
         _LOADED[path] = TokenEncoder(path)
+    _LOADED[path].limit = known_words
     return _LOADED[path]
 
 
+def small_batches(batches: Iterable, rows: int = 500) -> Iterable:
+    """Cut Arrow batches, so that the ids of few texts are held at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 class _Known(dict):
     """Ids of the words met so far; look-ups of others are noted in ``new``."""
 
@@ -55,7 +65,7 @@ class TokenEncoder:
     Special tokens that a text holds get their own ids; none are added.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
