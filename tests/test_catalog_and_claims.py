@@ -76,6 +76,28 @@ def test_lineage_reach_and_depth(spark, scratch):
     assert got == {"a": (0, 2, 0), "x": (0, 1, 0), "b": (1, 1, 1), "c": (3, 0, 1)}
 
 
+def test_lineage_edges_tell_the_place_of_both_ends(spark):
+    edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "c"), ("c", None)], "source string, target string")
+    got = {(r.source, r.target): (r.source_depth, r.target_depth, r.target_upstream_count, r.source_downstream_count)
+           for r in G.lineage_edges(edges).collect()}
+    assert got == {("a", "b"): (0, 1, 1, 2), ("b", "c"): (1, 2, 2, 1)}
+
+
+def test_a_user_of_two_products_is_one_active_user(spark):
+    now, day = "timestamp'2025-01-15'", "timestamp'2025-01-14'"
+    catalog = {
+        "products": spark.sql("SELECT * FROM VALUES ('1', 's'), ('2', 's'), ('3', null) AS t(id, steward_id)"),
+        "users": spark.sql("SELECT 'u' id"),
+        "requests": spark.sql(f"SELECT 'r' id, '1' product_id, 'u' requester_id, 'PENDING' status, {day} created_at, {day} granted_at, {now} expires_at"),
+        "usage": spark.sql(f"SELECT * FROM VALUES ('1', 'u', {day}), ('2', 'u', {day}), ('2', 'v', {day}), ('3', 'u', {day}) AS t(product_id, user_id, timestamp)"),
+        "scores": spark.sql(f"SELECT '1' product_id, {day} checked_at, 's1' id, " + ", ".join(f"90D {c}" for c in G.SCORE_COLUMNS)),
+        "slas": spark.sql("SELECT '1' product_id, 'COMPLETENESS' metric, 95D threshold, 'GTE' operator, 'x' id"),
+    }
+    got = {(r.scope, r.subject_id, r.metric): r.value for r in G.governance_kpis(catalog, "2025-01-15").collect()}
+    assert (got["steward", "s", "active_users"], got["steward", None, "active_users"]) == (2, 1)
+    assert (got["steward", "s", "products"], got["steward", "s", "pending_approvals"], got["platform", None, "sla_breaches"]) == (2, 1, 1)
+
+
 def test_bed_utilization_without_admissions(spark):
     beds = spark.createDataFrame([(1, "available"), (1, "occupied"), (1, "Occupied"), (1, "cleaning")],
                                  "department_id long, status string")

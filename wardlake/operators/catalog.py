@@ -233,7 +233,7 @@ def access_request_queue(requests: DataFrame, users: DataFrame, products: DataFr
     req = users.select(F.col("id").alias("requester_id"), F.col("name").alias("requester_name"))
     appr = users.select(F.col("id").alias("approved_by_id"), F.col("name").alias("approver_name"))
     prod = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    rows = rows.join(req, "requester_id", "left").join(appr, "approved_by_id", "left").join(prod, "product_id", "inner")
+    rows = rows.join(req, "requester_id", "left").join(appr, "approved_by_id", "left").join(prod, "product_id", "left")
     return page_of(rows, newest_first(), page, limit)
 
 
@@ -507,6 +507,15 @@ def lineage_graph(edges: DataFrame) -> DataFrame:
     )
 
 
+def lineage_edges(edges: DataFrame) -> DataFrame:
+    """Distinct lineage edges, each with the reach and least depth of both its nodes."""
+    nodes = cut_lineage(lineage_graph(edges))
+    out = edges.select("source", "target").dropna().distinct()
+    for end in ("source", "target"):
+        out = out.join(nodes.select(*[F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in nodes.columns]), end)
+    return out.select("source", "target", *[c for c in out.columns if c not in ("source", "target")])
+
+
 def _least_depth(e: DataFrame, roots: DataFrame) -> DataFrame:
     seen = roots.select("node", F.lit(0).alias("depth"))
     frontier = roots.select("node")
@@ -597,14 +606,15 @@ def governance_kpis(c: dict, as_of, active_days: int = 30) -> DataFrame:
     latest = latest_scores(c["scores"]).select("product_id", "overall_score")
     prods = c["products"].select(F.col("id").alias("product_id"), "steward_id")
     pend = c["requests"].filter(F.col("status") == "PENDING").groupBy("product_id").agg(F.count(F.lit(1)).alias("pending"))
-    active = c["usage"].filter(F.col("timestamp") >= since).groupBy("product_id").agg(
-        F.count_distinct("user_id").alias("active_users"))
-    steward = prods.join(latest, "product_id", "left").join(pend, "product_id", "left").join(active, "product_id", "left") \
+    # A user of several products of one steward counts once.
+    active = c["usage"].filter(F.col("timestamp") >= since).select("product_id", "user_id").distinct().join(prods, "product_id").groupBy(
+        "steward_id").agg(F.count_distinct("user_id").alias("active_users")).withColumnRenamed("steward_id", "_steward")
+    steward = prods.join(latest, "product_id", "left").join(pend, "product_id", "left") \
         .groupBy("steward_id").agg(
             F.count(F.lit(1)).alias("products"),
             F.sum(F.coalesce(F.col("pending"), F.lit(0))).alias("pending_approvals"),
-            F.avg("overall_score").alias("mean_quality"),
-            F.sum(F.coalesce(F.col("active_users"), F.lit(0))).alias("active_users"))
+            F.avg("overall_score").alias("mean_quality"))
+    steward = steward.join(active, F.col("steward_id").eqNullSafe(F.col("_steward")), "left").drop("_steward").na.fill(0, ["active_users"])
     steward_long = steward.select(F.lit("steward").alias("scope"), F.col("steward_id").alias("subject_id"),
                                   F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                                                      for m in ("products", "pending_approvals", "mean_quality", "active_users")])))
