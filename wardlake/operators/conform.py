@@ -41,11 +41,16 @@ TYPED_NULLS = {
 }
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """``df`` with the canonical column names, derived columns and types of ``table``."""
+def canonical_names(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the columns of the source system renamed."""
     renames = {old: new for old, new in RENAMES.get(table, {}).items()
                if old in df.columns and new not in df.columns}
-    out = df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns])
+    return df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns])
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the canonical column names, derived columns and types of ``table``."""
+    out = canonical_names(df, table)
     for new, old in COPIES.get(table, {}).items():
         if new not in out.columns and old in out.columns:
             out = out.withColumn(new, F.col(old))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from wardlake.operators import identity
+from wardlake.operators import identity, networks
 from wardlake.operators import labs as L
 from wardlake.operators import medications as M
 from wardlake.operators import readmission_risk as R
@@ -166,3 +166,13 @@ def readmission_risk_scores(spark: SparkSession, data_dir: str, learn=("2018-01-
     report = literal_rows(spark, [("readmission_risk", saved, rows, found["log_loss"], found["log_loss_of_share"])], MODEL_REPORT_SCHEMA)
     append_rows(report, f"{root}/{MODEL_REPORTS}", MODEL_REPORT_SCHEMA)
     return spark.read.parquet(out)
+
+
+def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses that occur together in patients, and how far that exceeds chance."""
+    return networks.comorbidity_pairs(read_table(spark, data_dir, "diagnoses"))
+
+
+def doctor_referral_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doctors whose patients see another doctor within 30 days."""
+    return networks.doctor_referral_network(read_table(spark, data_dir, "encounters"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.operators import claim_episodes
 from wardlake.operators import medicare as M
 from wardlake.plans import DEFAULT_AS_OF
 from wardlake.plans.publishing import publish_product
@@ -49,3 +50,8 @@ def cms_prescription_analysis(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     """Build and publish the drug use of every beneficiary with drug events."""
     df = M.cms_prescription_analysis(*_claims(spark, data_dir, "beneficiary", "prescription"))
     return publish_product(df, "cms_prescription_analysis", as_of)
+
+
+def medicare_episode_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every hospital episode: the stay and all care up to 90 days after it."""
+    return claim_episodes.medicare_episode_costs(read_table(spark, data_dir, "cms_lines"))

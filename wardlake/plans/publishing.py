@@ -21,6 +21,7 @@ PRODUCT_COMMENTS = {
     "diagnosis_prevalence": "Patients and records per diagnosis code, age band and gender",
     "deidentified_cohorts": "One de-identified research row per patient",
     "research_cohort_release": "De-identified patients, each alike at least nine others",
+    "redacted_notes": "Notes of procedures and appointments without personal data",
     "cdc_mortality_analysis": "Mortality rates by state, year and cause with rank, trend and gender ratio",
     "cms_claims_analysis": "Medicare beneficiaries with utilization, cost and risk tier",
     "cms_prescription_analysis": "Medicare beneficiaries with drug event measures",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.operators import labs as L
 from wardlake.operators import mortality as Mo
 from wardlake.operators import privacy as P
+from wardlake.operators import redaction
 from wardlake.plans import DEFAULT_AS_OF
 from wardlake.plans.publishing import publish_product
 from wardlake.schemas import HOSPITAL_TABLES
@@ -160,3 +161,10 @@ def deidentified_lab_extract(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     df = P.deidentified_lab_extract(rows)
     return publish_product(df, "deidentified_lab_extract", as_of) if publish else df
 
+
+
+def redact_clinical_notes(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Build and publish the notes of procedures and appointments without personal data."""
+    notes = redaction.redact_notes({name: (read_table(spark, data_dir, name), key) for name, key in [
+        ("procedures", "procedure_id"), ("appointments", "appointment_id")]})
+    return publish_product(notes, "redacted_notes", as_of)

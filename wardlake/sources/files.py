@@ -71,11 +71,17 @@ def stamp_ingest(df: DataFrame, as_of) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",",
-             multi_line: bool = False) -> DataFrame:
-    """Header CSV with '"' as escape, in PERMISSIVE mode; all text unless a schema is given."""
+             multi_line: bool = False, line_end: str | None = None) -> DataFrame:
+    """Header CSV with '"' as escape, in PERMISSIVE mode; all text unless a schema is given.
+
+    Without ``line_end`` any kind of line end is taken, and those within quoted text
+    become line feeds. With it, quoted text stays as it is.
+    """
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"') \
         .option("mode", "PERMISSIVE").option("multiLine", multi_line) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    if line_end:
+        reader = reader.option("lineSep", line_end)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -85,7 +91,7 @@ def text_schema(columns) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def _typed(df: DataFrame, schema: StructType, formats=DATE_FORMATS) -> DataFrame:
+def type_columns(df: DataFrame, schema: StructType, formats=DATE_FORMATS) -> DataFrame:
     """Cast text columns to the declared types; timestamps try each date format in turn."""
     cols = []
     for field in schema.fields:
@@ -116,7 +122,7 @@ def ingest_csv(spark: SparkSession, path: str, as_of, schema: StructType | None
     are NULL. Rows gain ``_ingested_at`` = ``as_of`` and ``_source_file``.
     """
     raw = normalize_columns(read_csv(spark, path, multi_line=multi_line))
-    typed = _typed(raw, schema) if schema is not None else raw
+    typed = type_columns(raw, schema) if schema is not None else raw
     return stamp_ingest(typed, as_of)
 
 

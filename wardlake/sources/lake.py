@@ -47,20 +47,30 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
                    tags: dict | None = None, schema: StructType | None = None) -> None:
     """Point catalog table ``name`` at the Parquet folder ``path`` (data and schema replaced).
 
-    An existing table of that name is dropped from the catalog only if it is
-    external, so no data files are removed; a managed table is refused. With
-    ``schema`` the folder may still be empty.
+    An existing table with the same columns is switched to the folder in one step, so
+    readers always find a complete version. If the columns differ, the table is dropped
+    from the catalog and created again. Only external tables are replaced, so no data
+    files are removed; a managed table is refused. With ``schema`` the folder may still
+    be empty.
     """
+    switched = False
     if spark.catalog.tableExists(name):
         kind = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").filter(F.col("col_name") == "Type")
         types = [r["data_type"] for r in kind.collect()]
         if types and types[0].upper() != "EXTERNAL":
             raise RuntimeError(f"table {name} is managed; refusing to replace it")
-        spark.sql(f"DROP TABLE {_quote(name)}")
+        wanted = schema or spark.read.parquet(path).schema
+        switched = spark.table(name).schema.simpleString() == wanted.simpleString()
+        if switched:
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_sql_text(path)}")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.sql(f"DROP TABLE {_quote(name)}")
     columns = ""
     if schema is not None:
         columns = "(" + ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ") "
-    spark.sql(f"CREATE TABLE {_quote(name)} {columns}USING parquet LOCATION {_sql_text(path)}")
+    if not switched:
+        spark.sql(f"CREATE TABLE {_quote(name)} {columns}USING parquet LOCATION {_sql_text(path)}")
     props = {}
     if comment:
         props["comment"] = comment
@@ -71,6 +81,14 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
         spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ({body})")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that readers of table ``name`` get; None without such a table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").first()
+    return row and row.data_type
+
+
 def publish_table(df: DataFrame, name: str, as_of, root: str, comment: str | None = None,
                   tags: dict | None = None, stamp_column: str | None = "_processed_at",
                   log: bool = True, source: str | None = None) -> DataFrame:
