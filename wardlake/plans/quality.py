@@ -237,12 +237,13 @@ def quality_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     """One scorecard row per curated product.
 
     The scorecard is written as a report snapshot, and one score row per
-    product is appended to the quality history (explicit schema) unless the
-    history already holds that product for ``as_of``. Returns the report.
+    product is appended to the quality history (explicit schema) for every
+    run, also if ``as_of`` was scored before. The rows are one file, so a
+    stopped run leaves all of them or none. Returns the report.
     """
     from wardlake.plans.loading import SCORE_HISTORY, SCORE_SCHEMA
     from wardlake.session import lake_root
-    from wardlake.sources.lake import append_rows, publish_table, read_or_empty
+    from wardlake.sources.lake import append_rows, publish_table
 
     products = build_products(spark, data_dir, as_of)
     card = scorecard_rows(product_checks(products, _refs(spark, data_dir), as_of), as_of)
@@ -250,10 +251,7 @@ def quality_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     report = publish_table(card, "quality_scorecard", as_of, root, comment="Quality scorecard per product",
                            tags={"layer": "report"}, stamp_column=None)
     history_path = f"{root}/{SCORE_HISTORY}"
-    seen = read_or_empty(spark, history_path, SCORE_SCHEMA).filter(
-        (F.col("checked_at") == as_of_literal(as_of)) & (F.col("source") == data_dir)
-    ).select("product_name").distinct()
-    rows = report.join(seen, "product_name", "left_anti").select(
+    rows = report.select(
         "product_name",
         F.regexp_replace("product_name", "_", "-").alias("product_slug"),
         F.col("product_name").alias("table_name"),

@@ -66,10 +66,15 @@ def _write_versions(spark, data_dir, run_id, as_of, root, parallel_products) ->
         return done | dict(pool.map(write, missing))
 
 
+def _version(path: str | None) -> str | None:
+    """The last part of a snapshot's folder, which no other snapshot has; the catalog may state the rest in another form."""
+    return path and path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def _switch_to_newest(spark, root) -> None:
     runs = spark.read.schema(RUN_SCHEMA).parquet(f"{root}/{RUNS}")
     for row in runs.groupBy("product").agg(F.max_by("path", "run_number").alias("path")).collect():
-        if table_location(spark, row.product) != row.path:
+        if _version(table_location(spark, row.product)) != _version(row.path):
             register_table(spark, row.product, row.path, comment=PRODUCT_COMMENTS.get(row.product), tags={"layer": "gold"})
 
 
@@ -78,7 +83,7 @@ def run_history(spark: SparkSession, root: str | None = None) -> DataFrame:
     root = root or lake_root(spark)
     runs = read_or_empty(spark, f"{root}/{RUNS}", RUN_SCHEMA)
     names = [r.product for r in runs.select("product").distinct().collect()]
-    current = literal_rows(spark, [(table_location(spark, name),) for name in names], StructType([StructField("path", StringType())]))
+    current = literal_rows(spark, [(_version(table_location(spark, name)),) for name in names], StructType([StructField("version", StringType())]))
     read = current.withColumn("is_current", F.lit(True))
-    return runs.join(read, "path", "left").select(
+    return runs.withColumn("version", F.substring_index("path", "/", -1)).join(read, "version", "left").select(
         "product", "run_id", "as_of", "row_count", "overall_score", F.coalesce("is_current", F.lit(False)).alias("is_current"))
