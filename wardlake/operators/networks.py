@@ -32,8 +32,7 @@ def comorbidity_pairs(diagnoses: DataFrame) -> DataFrame:
     everyone = sets.agg(F.sum("patients").alias("all_patients"))
     first = single.select(F.col("code").alias("code_a"), F.col("patients").alias("patients_a"))
     second = single.select(F.col("code").alias("code_b"), F.col("patients").alias("patients_b"))
-    # One row, so this is a broadcast of a single number.
-    counted = pairs.join(first, "code_a").join(second, "code_b").join(F.broadcast(everyone))
+    counted = pairs.join(first, "code_a").join(second, "code_b").withColumn("all_patients", everyone.scalar())
     lift = F.col("patients_both").cast("double") * F.col("all_patients") / (F.col("patients_a").cast("double") * F.col("patients_b"))
     return counted.select("code_a", "code_b", "patients_a", "patients_b", "patients_both", lift.alias("lift"))
 
