@@ -182,6 +182,21 @@ def test_licences_come_from_notices_or_the_nearest_directory(spark):
     assert scan_licenses(files).count() == len(rows)
 
 
+def test_unknown_terms_end_inheritance(spark):
+    """Made-up terms of a vendor, beside and below known licences."""
+    terms = "All rights reserved. No licence to copy this software is granted."
+    rows = ["repo/LICENSE", "repo/a.py", "repo/vendor/LICENSE.txt", "repo/vendor/x/b.py", "repo/vendor/x/y/LICENSE", "repo/vendor/x/y/c.py",
+            "repo/tools/license_check.py", "repo/tools/d.py", "repo/blank/COPYING", "repo/blank/e.py", "repo/two/LICENSE-vendor", "repo/two/LICENSE-MIT", "repo/two/f.py"]
+    texts = {"repo/LICENSE": "Released under the MIT License.", "repo/vendor/LICENSE.txt": terms, "repo/two/LICENSE-vendor": terms,
+             "repo/vendor/x/y/LICENSE": "Licensed under the Apache License, Version 2.0", "repo/two/LICENSE-MIT": "Released under the MIT License.",
+             "repo/tools/license_check.py": "print('licence')", "repo/blank/COPYING": " \n"}
+    files = spark.createDataFrame([(i, path, texts.get(path, "1")) for i, path in enumerate(rows)], "file_id long, path string, text string")
+    got = {rows[r.file_id]: r.license for r in scan_licenses(files).collect()}
+    own = {"repo/vendor/LICENSE.txt": None, "repo/vendor/x/b.py": None, "repo/vendor/x/y/LICENSE": "Apache-2.0", "repo/vendor/x/y/c.py": "Apache-2.0"}
+    assert got == dict.fromkeys(rows, "MIT") | own
+    assert scan_licenses(files.where("file_id < 0")).count() == 0
+
+
 def test_licence_files_and_standard_headers_are_compared_as_a_whole(spark):
     """Full texts under a made-up copyright line, and headers as source files carry them."""
     gnu = ["Copyright (C) 2011 Example Authors", "", "This program is free software; you can redistribute it and/or modify",

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wardlake.llm.chat import format_conversations, read_examples
 from wardlake.llm.neighbours import nearest_neighbours
@@ -118,6 +119,13 @@ def test_neighbours_are_found_and_scored_exactly(spark):
         scores[query] = -np.inf
         hits += len(set(found["vec_id"]) & set(np.lexsort((np.arange(3000), -scores.round(9)))[:10]))
     assert hits >= 0.9 * len(got)
+    # A query's own repeated rows are no neighbours, and cost it none.
+    small = table.where("vec_id < 200")
+    repeated = small.unionByName(table.where("vec_id = 50")).unionByName(table.where("vec_id = 50")).unionByName(table.where("vec_id = 50"))
+    found = nearest_neighbours(repeated.withColumn("list", F.lit("clash")), table.where("vec_id = 50"), k=20).orderBy("rank").collect()
+    scores = vectors[:200] @ vectors[50]
+    scores[50] = -np.inf
+    assert np.allclose([r.score for r in found], np.sort(scores)[::-1][:20])
     few = nearest_neighbours(table.where("vec_id < 4"), table.where("vec_id = 0"), k=10).collect()
     assert len(few) == 3
     assert nearest_neighbours(table.where("vec_id > 9000"), table, k=10).count() == 0

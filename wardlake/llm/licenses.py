@@ -6,7 +6,8 @@ comments at the top of a file and paragraphs with the standard headers, and
 single sentences with short notices. A whole text says more than a header in it,
 and a header more than a sentence, which may only mention another licence. A file
 without any of them inherits from the nearest directory above it that holds a
-licence file.
+licence file. Where no known licence matches that file, what lies below it has
+terms of its own, and inherits nothing from further up.
 """
 
 from __future__ import annotations
@@ -71,6 +72,8 @@ WHOLE = 0.6
 #: What a sentence or a file name must hold to be looked at.
 SPEAKS = r"(?i)licen[cs]|permission is hereby|redistribution and use|public domain|creative commons"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
+#: Files that hold terms whatever they say; others, such as license_check.py, only count with a known licence.
+TERMS_FILE = r"(?i)(^|/)(licen[cs]es?|copying|unlicense)([-_][^/.]*)?(\.(txt|md|rst|html?))?$"
 WORD = r"[a-z0-9]+(?:\.[0-9]+)*"
 #: Comments of common languages at the top of a file.
 TOP_COMMENT = (r"^\s*+(?:(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|\"\"\"(?s:.*?)\"\"\"|(?://|#|--|;|%)[^\n]*+)\s*+)++")
@@ -86,13 +89,15 @@ def scan_licenses(files: DataFrame, threshold: float = 0.4) -> DataFrame:
     sentence. Returns one row per input row: ``file_id``, ``license`` (SPDX
     identifier or null), ``similarity`` of its text, header or notice, and
     ``found_in``: ``file`` for a notice of its own, ``directory`` where it is
-    inherited, null without any. A null or empty text has no notice; a null path
-    has no directory. Ties go to the identifier that comes last in the alphabet.
+    inherited, null without any. A null or empty text has no notice, and no terms
+    in a licence file; a null path has no directory. Ties go to the identifier that comes last in the alphabet.
     """
     rows = files.select("file_id", "path", "text", F.xxhash64("file_id", "path", "text").alias("row"))
     own = _matches(rows, threshold)
     base = rows.select("file_id", "path", "row").join(own, "row", "left")
-    stated = rows.where(F.col("path").rlike(LICENCE_FILE)).select("row", _parent("path").alias("directory")).join(own, "row")
+    terms = F.col("path").rlike(TERMS_FILE) & F.col("text").rlike(r"\S")
+    stated = rows.where(F.col("path").rlike(LICENCE_FILE)).select("row", _parent("path").alias("directory"), terms.alias("terms")).join(
+        own, "row", "left").where("license is not null or terms")
     best = F.max_by(F.struct("license", "similarity"), F.struct("similarity", "license")).alias("inherited")
     directories = stated.groupBy("directory").agg(best)
     missing = base.where("license is null and path is not null").select(_parent("path").alias("within")).distinct()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.storage import materialise
+from wardlake.llm.tokens import small_batches
 
 #: Vectors that one task scans at once; a longer list is dealt over several.
 BLOCK = 8192
@@ -168,14 +169,17 @@ def _probed_lists(index: Index, k: int, probes: int):
 
     def run(batches):
         points = index.lifted(index.sample)
-        for batch in batches:
-            if not len(batch):
-                continue
+        places: dict[bytes, list[int]] = {}
+        for place, vector in enumerate(index.sample):
+            places.setdefault(vector.tobytes(), []).append(place)
+        for batch in small_batches(batches):
             asked = index.asked(_matrix(batch.column(1)))
             lists = np.argsort(_distances(asked, index.centres), axis=1)[:, :probes]
-            # The query itself may be in the sample, so one more is needed.
-            far = np.sort(_distances(asked, points), axis=1)
-            reach = far[:, k] if far.shape[1] > k else np.full(len(asked), np.inf)
+            far = _distances(asked, points)
+            # Equal vectors in the sample may be rows of the query itself, which don't count.
+            for row, vector in enumerate(batch.column(1).to_pylist()):
+                far[row, places.get(vector, [])] = np.inf
+            reach = np.partition(far, k - 1, axis=1)[:, k - 1] if far.shape[1] >= k else np.full(len(asked), np.inf)
             who = np.repeat(np.arange(len(batch)), lists.shape[1])
             rows = batch.take(pa.array(who))
             yield pa.record_batch([pa.array(lists.ravel(), pa.int32()), rows.column(0), rows.column(1), pa.array(reach[who])],

@@ -11,10 +11,8 @@ number among the pieces of its length.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -111,7 +109,7 @@ def fill_bins(counts: dict[int, int], capacity: int, steps: int = 3_000) -> list
     at the lower bound or after ``steps`` fillings.
     """
     total = sum(size * n for size, n in counts.items())
-    least = _fewest(counts, capacity)
+    least = fewest_bins(counts, capacity)
     best, best_bins = [], sum(counts.values()) + 1
     chosen: list[tuple[tuple[int, ...], int]] = []
     bins, waste = 0, 0
@@ -146,7 +144,7 @@ def fill_bins(counts: dict[int, int], capacity: int, steps: int = 3_000) -> list
     return best
 
 
-def _fewest(counts: dict[int, int], capacity: int) -> int:
+def fewest_bins(counts: dict[int, int], capacity: int) -> int:
     """Bins needed at least: items over half a bin never meet, and the rest must fit beside those that leave room."""
     most = 0
     for small in range(1, capacity // 2 + 2):
@@ -159,56 +157,58 @@ def _fewest(counts: dict[int, int], capacity: int) -> int:
     return most
 
 
-def _choices(left: dict[int, int], capacity: int, width: int = 50) -> Iterator[tuple[int, ...]]:
+def _choices(left: dict[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """Undominated fillings around the largest item, the fullest first."""
     left = dict(left)
-    sizes = sorted(s for s, n in left.items() if n)
-    largest = sizes[-1]
+    largest = max(s for s, n in left.items() if n)
     left[largest] -= 1
-    if not left[largest]:
-        sizes.pop()
     room = capacity - largest
-    if left.get(room):
-        # One item that fills the bin exactly dominates every other set.
-        yield largest, room
+    sizes = sorted((s for s, n in left.items() if n and s <= room), reverse=True)
+    sums = _reachable(sizes, left, room)
+    for total in range(room, -1, -1):
+        if sums[0] >> total & 1:
+            for others in _sets(sizes, sums, left, total):
+                if not _dominated(others, room - total, sizes, left):
+                    yield largest, *others
+
+
+def _reachable(sizes: list[int], left: dict[int, int], room: int) -> list[int]:
+    """For each position in ``sizes``, the sums up to ``room`` that items from there on can make, as bits."""
+    sums, everything = [1], (1 << room + 1) - 1
+    for size in reversed(sizes):
+        made, copies, step = sums[-1], min(left[size], room // size), 1
+        while copies:
+            step = min(step, copies)
+            made |= made << size * step & everything
+            copies -= step
+            step *= 2
+        sums.append(made)
+    return sums[::-1]
+
+
+def _sets(sizes: list[int], sums: list[int], left: dict[int, int], total: int, start: int = 0) -> Iterator[tuple[int, ...]]:
+    """Sets of items that add up to ``total``, larger items first."""
+    if not total:
+        yield ()
         return
-    found = []
-    for others in _sets(sizes, left, room, room):
-        if not _dominated(others, room - sum(others), sizes, left):
-            found.append(others)
-            if len(found) == width or sum(others) == room:
-                break
-    for others in sorted(found, key=sum, reverse=True):
-        yield largest, *others
-
-
-def _sets(sizes: list[int], left: dict[int, int], room: int, most: int) -> Iterator[tuple[int, ...]]:
-    """Sets of items that leave no room for another one, larger items first."""
-    fits = False
-    for i in range(bisect_right(sizes, min(room, most)) - 1, -1, -1):
+    for i in range(start, len(sizes)):
+        if not sums[i] >> total & 1:
+            return
         size = sizes[i]
-        if left[size]:
-            fits = True
-            left[size] -= 1
-            for rest in _sets(sizes, left, room - size, size):
-                left[size] += 1
-                yield size, *rest
-                left[size] -= 1
-            left[size] += 1
-    if not fits and (not sizes or most >= room or bisect_right(sizes, room) == 0 or not any(
-            left[s] for s in sizes[:bisect_right(sizes, room)])):
-        yield ()
+        for times in range(min(left[size], total // size), 0, -1):
+            if sums[i + 1] >> total - times * size & 1:
+                for rest in _sets(sizes, sums, left, total - times * size, i + 1):
+                    yield (size,) * times + rest
 
 
 def _dominated(others: tuple[int, ...], slack: int, sizes: list[int], left: dict[int, int]) -> bool:
-    """Whether one unused item could take the place of some of ``others``, at least as full."""
+    """Whether one unused item could take the place of some of ``others``, or of none, at least as full."""
+    one, several = 0, 0
+    for size in others:
+        several |= (several | one) << size
+        one |= 1 << size
     used = Counter(others)
-    for n in range(1, min(len(others), 4) + 1):
-        for part in combinations(others, n):
-            held = sum(part)
-            i = bisect_right(sizes, held + slack) - 1
-            while i >= 0 and sizes[i] >= held + (n == 1):
-                if left[sizes[i]] > used[sizes[i]]:
-                    return True
-                i -= 1
-    return False
+    unused = sum(1 << size for size in sizes if left[size] > used[size])
+    # An item takes the place of several that are as large together, but of a single one only if it is larger.
+    larger = one | several | 1
+    return bool(several & unused) or any(larger << more & unused for more in range(1, slack + 1))
