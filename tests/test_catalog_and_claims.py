@@ -76,6 +76,12 @@ def test_lineage_reach_and_depth(spark, scratch):
     assert got == {"a": (0, 2, 0), "x": (0, 1, 0), "b": (1, 1, 1), "c": (3, 0, 1)}
 
 
+def test_nodes_of_cycles_have_a_depth(spark):
+    edges = spark.createDataFrame(list(zip("abcrxyz", "bacxyxx")), "source string, target string")
+    got = {r.node: (r.upstream_count, r.depth) for r in G.lineage_graph(edges).collect()}
+    assert got == {"a": (2, 0), "b": (2, 0), "c": (1, 0), "r": (0, 0), "x": (4, 1), "y": (4, 2), "z": (0, 0)}
+
+
 def test_lineage_edges_tell_the_place_of_both_ends(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "c"), ("c", None)], "source string, target string")
     got = {(r.source, r.target): (r.source_depth, r.target_depth, r.target_upstream_count, r.source_downstream_count)

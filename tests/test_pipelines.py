@@ -202,3 +202,16 @@ def test_line_breaks_in_quoted_fields_do_not_tear_rows(spark, scratch):
     spark.createDataFrame([("id,note\n1,\"first line\nsecond line\"\n2,short",)], "value string").coalesce(1).write.text(f"{folder}/notes.csv")
     loaded = ingest_csv(spark, f"{folder}/notes.csv", "2025-01-15", multi_line=True)
     assert sorted((r.id, r.note) for r in loaded.collect()) == [("1", "first line\nsecond line"), ("2", "short")]
+
+
+def test_a_registered_stream_goes_on_where_it_stopped(spark, data_root, scratch):
+    folder = f"{scratch}/arrivals"
+    labs = spark.read.parquet(f"{data_root}/sf0.001/lab_results.parquet")
+    first, second = labs.randomSplit([0.5, 0.5], seed=1)
+    first.write.parquet(f"{folder}/lab_results.parquet")
+    before = {r.lab_result_id for r in streams.stream_critical_lab_alerts(spark, folder).collect()}
+    first.unionByName(second).write.mode("append").parquet(f"{folder}/lab_results.parquet")
+    after = [r.lab_result_id for r in streams.stream_critical_lab_alerts(spark, folder).collect()]
+    assert len(after) == len(set(after)) and before < set(after)
+    batch = streams.stream_critical_lab_alerts(spark, f"{data_root}/sf0.001")
+    assert set(after) == {r.lab_result_id for r in batch.collect()}

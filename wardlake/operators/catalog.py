@@ -58,6 +58,22 @@ def page_of(df: DataFrame, order, page: int = 1, limit: int = DEFAULT_PAGE) -> D
     )
 
 
+def _needed(rows: DataFrame, key: str, page: DataFrame, by: str | None = None) -> DataFrame:
+    """Rows whose ``key`` a page names in ``by``; a page is small enough to be sent to every task."""
+    return rows.join(F.broadcast(page.select(F.col(by or key).alias(key)).distinct()), key, "left_semi")
+
+
+def _details(c: dict, page: DataFrame) -> dict:
+    """The catalog with only those tags, scores, reviews and requests that belong to the products of a page."""
+    return {**c, **{name: _needed(c[name], "product_id", page, "id") for name in ("tags", "scores", "reviews", "requests")}}
+
+
+def _as_page(rows: DataFrame, order) -> DataFrame:
+    """A page in its order again after joins, its totals last."""
+    totals = ["total", "total_pages"]
+    return rows.select(*[c for c in rows.columns if c not in totals], *totals).orderBy(*order)
+
+
 def latest_scores(scores: DataFrame) -> DataFrame:
     """The newest score row of each product."""
     return scores.groupBy("product_id").agg(
@@ -118,11 +134,13 @@ def list_products(c: dict, filters: dict | None = None, page: int = 1, limit: in
             rows = rows.filter(F.col(key) == F.lit(f[key]))
     if f.get("q"):
         rows = rows.filter(_contains("name", f["q"]) | _contains("description", f["q"]))
+    rows = cut_lineage(page_of(rows, newest_first(), page, limit))
+    c = _details(c, rows)
     requests = c["requests"].groupBy("product_id").agg(F.count(F.lit(1)).alias("request_count")) \
         .withColumnRenamed("product_id", "id")
     enriched = _enrich(rows, c).join(requests, "id", "left").withColumn(
         "request_count", F.coalesce(F.col("request_count"), F.lit(0)).cast("long"))
-    return page_of(enriched.drop("avg_rating"), newest_first(), page, limit)
+    return _as_page(enriched.drop("avg_rating"), newest_first())
 
 
 def search_products(c: dict, q: str | None = None, filters: dict | None = None, page: int = 1,
@@ -145,7 +163,8 @@ def search_products(c: dict, q: str | None = None, filters: dict | None = None,
     if f.get("min_quality") is not None:
         good = c["scores"].filter(F.col("overall_score") >= F.lit(float(f["min_quality"])))
         rows = rows.join(good.select(F.col("product_id").alias("id")), "id", "left_semi")
-    return page_of(_enrich(rows, c), newest_first(), page, limit)
+    rows = cut_lineage(page_of(rows, newest_first(), page, limit))
+    return _as_page(_enrich(rows, _details(c, rows)), newest_first())
 
 
 def product_overview(c: dict, newest_reviews: int = 5) -> DataFrame:
@@ -218,8 +237,9 @@ def audit_search(audit: DataFrame, users: DataFrame, filters: dict | None = None
         rows = rows.filter(F.col("timestamp") <= as_of_literal(f["end"]))
     actors = users.select(F.col("id").alias("actor_id"), F.col("name").alias("actor_name"),
                           F.col("email").alias("actor_email"))
-    return page_of(rows.join(actors, "actor_id", "left"),
-                   [F.col("timestamp").desc(), F.col("id")], page, limit)
+    order = [F.col("timestamp").desc(), F.col("id")]
+    rows = cut_lineage(page_of(rows, order, page, limit))
+    return _as_page(rows.join(_needed(actors, "actor_id", rows), "actor_id", "left"), order)
 
 
 def access_request_queue(requests: DataFrame, users: DataFrame, products: DataFrame,
@@ -233,8 +253,11 @@ def access_request_queue(requests: DataFrame, users: DataFrame, products: DataFr
     req = users.select(F.col("id").alias("requester_id"), F.col("name").alias("requester_name"))
     appr = users.select(F.col("id").alias("approved_by_id"), F.col("name").alias("approver_name"))
     prod = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
-    rows = rows.join(req, "requester_id", "left").join(appr, "approved_by_id", "left").join(prod, "product_id", "left")
-    return page_of(rows, newest_first(), page, limit)
+    rows = cut_lineage(page_of(rows, newest_first(), page, limit))
+    out = rows
+    for people_or_product, key in ((req, "requester_id"), (appr, "approved_by_id"), (prod, "product_id")):
+        out = out.join(_needed(people_or_product, key, rows), key, "left")
+    return _as_page(out, newest_first())
 
 
 def notification_inbox(notifications: DataFrame, unread_only: bool = False, page: int = 1,
@@ -481,7 +504,8 @@ def lineage_graph(edges: DataFrame) -> DataFrame:
     ``edges`` has source and target node names. Reach is computed by repeated
     frontier joins of (node, ancestor) pairs against the edges, each round
     keeping only pairs not seen before, and stops when a round adds nothing.
-    Cycles end that way too.
+    Cycles end that way too. A root has nothing upstream but, where it lies in a
+    cycle, the nodes of that cycle, so every node has a depth.
     """
     e = edges.select("source", "target").filter(F.col("source").isNotNull() & F.col("target").isNotNull()).distinct()
     pairs = e.select(F.col("target").alias("node"), F.col("source").alias("ancestor"))
@@ -495,7 +519,8 @@ def lineage_graph(edges: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs.unionByName(new))
         frontier = new
     nodes = e.select(F.col("source").alias("node")).union(e.select(F.col("target").alias("node"))).distinct()
-    roots = nodes.join(e.select(F.col("target").alias("node")), "node", "left_anti")
+    mutual = pairs.select(F.col("ancestor").alias("node"), F.col("node").alias("ancestor"))
+    roots = nodes.join(pairs.join(mutual, ["node", "ancestor"], "left_anti"), "node", "left_anti")
     up = pairs.groupBy("node").agg(F.count(F.lit(1)).alias("upstream_count"))
     down = pairs.groupBy(F.col("ancestor").alias("node")).agg(F.count(F.lit(1)).alias("downstream_count"))
     depth = _least_depth(e, roots)
