@@ -10,6 +10,7 @@ number among the pieces of its length.
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.storage import materialise
 from wardlake.llm.tokens import KNOWN_WORDS, encoder, small_batches
 
+LOG = logging.getLogger(__name__)
 END = 2
 CAPACITY = 1024
 
@@ -44,7 +46,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     counts = {r["length"]: r["n"] for r in found.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = found.select("part", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before"))
-    places = docs.sparkSession.createDataFrame(_places(fill_bins(counts, capacity)))
+    fillings = fill_bins(counts, capacity)
+    LOG.info("%d sequences, at least %d are needed", sum(times for _, times in fillings), fewest_bins(counts, capacity))
+    places = docs.sparkSession.createDataFrame(_places(fillings))
     number = F.col("before") + F.col("nth")
     columns = ["doc_id", "piece", "start", pieces["length"], "ids_crc32",
                (F.col("sequence") + number - F.col("first")).alias("sequence_id"), "offset"]
