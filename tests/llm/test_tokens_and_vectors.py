@@ -19,7 +19,7 @@ from wardlake.llm.token_files import code_lengths, read_token_files, write_token
 # Blanks of all kinds, control strings and one long word, made up to be hard to cut.
 TEXTS = [None, "", " ", "  a", "a  b", "a \n b", "a\n b ", "x　y", "a\x85 b", "<|endoftext|> a", "x<|endoftext|>y z  <|endoftext|>",
          "a <|endoftext|>\n b <|startoftext|> c<|ENDOFTEXT|>", "don't 's", "a\x1c b", "É ́a",
-         "ΣΑΣ ΑΣ", "a" * 3000, " lead", "trail ", "one two. " * 900, "one two. " * 900]
+         "ΣΑΣ ΑΣ", "naïve ÀÉß.\nÿ Ünder,%%% it's( don't'. b_c __ x<| endoftext|> 3rd) E\u0301. ªº µ, ĳ İx.", "a. a.. a a, A A, ,a , . ..", "a" * 3000, " lead", "trail ", "one two. " * 900, "one two. " * 900]
 
 
 def tokenizer(name):

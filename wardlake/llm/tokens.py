@@ -8,8 +8,11 @@ large corpus repeat, and a look-up costs far less than the merges.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterable
 
@@ -23,8 +26,12 @@ KNOWN_WORDS = 1_000_000
 #: New words are encoded in one go, with a character between them that no word holds.
 _MARK = "\x01"
 _JOINED = 200
-#: Tokenizers part these from a letter before them.
-_CLOSING = frozenset(".,;:!?")
+#: Words that no normalising but lower case changes, and that no pattern splits.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+#: Vocabularies of bytes write a blank, and every byte that isn't printable, as a letter from U+0100 on, in order.
+_BLANK = "\u0120"
+_UNPRINTABLE = {byte: 256 + 33 + i for i, byte in enumerate([*range(127, 161), 173])}
+_BYTES = "".join(chr(_UNPRINTABLE.get(byte, byte)) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,18 +54,6 @@ def small_batches(batches: Iterable, rows: int = 500) -> Iterable:
             yield batch.slice(start, rows)
 
 
-class _Known(dict):
-    """Ids of the words met so far; look-ups of others are noted in ``new``."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> bytes:
-        self.new.append(word)
-        return b""
-
-
 class TokenEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -66,7 +61,7 @@ class TokenEncoder:
     """
 
     def __init__(self, path: str, limit: int = KNOWN_WORDS):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
@@ -75,8 +70,16 @@ class TokenEncoder:
         # Only the last id of the mark can't belong to a word.
         mark = self.tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
         self.mark, self.mark_bytes = mark[-1], 4 * len(mark)
-        self.closing = dict(zip(sorted(_CLOSING), self._ids(sorted(_CLOSING))))
-        self.known = _Known()
+        # Words of plain letters need no normalising and no pattern to split them, which take longer than their merges.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.comma = self.merges.encode(",").ids
+        self.lowers = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        # Tokenizers part marks from a letter before them, but for apostrophes, and what special tokens are made of.
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(set(string.punctuation) - set("'" + special))
+        self.closing: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
         self.limit = limit
 
     def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
@@ -96,41 +99,40 @@ class TokenEncoder:
             return
         if len(self.known) > self.limit:
             self.known.clear()
+            self.closing.clear()
         known, lead = self.known, self.blanks == "lead"
         # Where blanks are dropped anyway, line feeds part words just as well.
         split = [(text if lead else text.replace("\n", " ")).split(" ") for text in texts]
         # With leading blanks, a text's first word is unlike the same word further on.
         firsts = list(self._ids([words[0] for words in split])) if lead else [b""] * len(texts)
-        found = []
-        for text, words in zip(texts, split):
-            met = len(known.new)
-            if lead:
+        if lead:
+            for text, words in zip(texts, split):
                 bare = words.pop(0)
                 words += [""] * (bare[-1:].isspace() or (not bare and text != ""))
-            ids = self._joined(words)
-            found.append(ids if len(known.new) == met else None)
-        new = list(dict.fromkeys(known.new))
-        known.new.clear()
+        new = list(set().union(*split).difference(known))
         known.update(self._new_words(new))
         if lead:
             # A run of blanks is cut unlike a single one; such texts are encoded as they stand.
             known.update({word: None for word in new if not word or word[-1].isspace()})
-        for text, words, first, ids in zip(texts, split, firsts, found):
-            ids = self._joined(words) if ids is None else ids
+        for text, words, first in zip(texts, split, firsts):
+            ids = self._joined(words)
             yield first + ids if ids is not None else next(iter(self._ids([text])))
 
     def _new_words(self, words: list[str]) -> dict[str, bytes]:
-        """Words and their ids. A word with a closing mark has the ids of the bare word and those of the mark."""
-        closed = [w for w in words if w[-1:] in _CLOSING and w[-2:-1].isalpha()]
+        """Words and their ids. A word with closing marks has the ids of the bare word and those of the marks."""
+        closed = [(w, b) for w in words if (b := w.rstrip(self.marks)) != w and b[-1:].isalpha()]
+        marks = list({w[len(b):] for w, b in closed} - self.closing.keys())
+        self.closing.update(zip(marks, self._ids(marks)))
         bare = dict.fromkeys(words)
-        for w in closed:
+        for w, b in closed:
             del bare[w]
-            if w[:-1] not in self.known:
-                bare[w[:-1]] = None
-        found = dict(self._bare_words(list(bare)))
-        for w in closed:
-            ids = found[w[:-1]] if w[:-1] in found else self.known[w[:-1]]
-            found[w] = ids + self.closing[w[-1]]
+            if b not in self.known:
+                bare[b] = None
+        plain = list(filter(_LATIN, bare)) if len(self.comma) == 1 else []
+        found = self._plain_words(plain)
+        found.update(self._bare_words(list(bare.keys() - found.keys())))
+        for w, b in closed:
+            found[w] = (found[b] if b in found else self.known[b]) + self.closing[w[len(b):]]
         return found
 
     def _bare_words(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
@@ -145,6 +147,20 @@ class TokenEncoder:
             ends = (4 * np.flatnonzero(as_ids(raw) == self.mark) + 4).tolist()
             yield from zip(part, [raw[a:b - self.mark_bytes] for a, b in zip([0, *ends], ends)])
 
+    def _plain_words(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words of Latin letters, with commas between them."""
+        found = {}
+        for i in range(0, len(words), _JOINED):
+            part = words[i:i + _JOINED]
+            text = " , ".join(part) + " ,"
+            text = codecs.charmap_decode((text.lower() if self.lowers else text).encode(), "strict", _BYTES)[0]
+            if self.blanks == "lead":
+                text = _BLANK + text.replace(" , ", f" , {_BLANK}")
+            raw = array("I", self.merges.encode_batch_fast([text])[0].ids).tobytes()
+            ends = (4 * np.flatnonzero(as_ids(raw) == self.comma[0])).tolist()
+            found.update(zip(part, [raw[a:b] for a, b in zip([0, *[end + 4 for end in ends]], ends)]))
+        return found
+
     def _joined(self, words: list[str]) -> bytes | None:
         try:
             return b"".join(map(self.known.__getitem__, words))
