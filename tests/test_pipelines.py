@@ -215,3 +215,16 @@ def test_a_registered_stream_goes_on_where_it_stopped(spark, data_root, scratch)
     assert len(after) == len(set(after)) and before < set(after)
     batch = streams.stream_critical_lab_alerts(spark, f"{data_root}/sf0.001")
     assert set(after) == {r.lab_result_id for r in batch.collect()}
+
+
+def test_daily_counts_are_aggregated_side_by_side(spark, data_root, scratch):
+    """No step of the count stream, writing its table included, runs as one task."""
+    visits = read_table(spark, os.path.join(data_root, "sf0.001"), "encounters")
+    landing, run = os.path.join(_fresh(scratch), "visits"), _fresh(scratch)
+    for name in ("f1", "f2"):
+        visits.write.parquet(os.path.join(landing, name))
+    query = J.daily_encounter_counts(spark, f"{landing}/*", f"{run}/sink", f"{run}/ckpt")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and min(tasks) > 1

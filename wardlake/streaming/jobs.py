@@ -104,6 +104,10 @@ def critical_lab_alerts(spark: SparkSession, source: str, sink: str, checkpoint:
     return _run(writer.start(), available_now)
 
 
+#: Files in which each batch writes the table of daily counts.
+COUNT_FILES = 4
+
+
 def daily_encounter_counts_stream(encounters: DataFrame) -> DataFrame:
     """Streaming aggregate: distinct visits and patients per UTC day and visit type.
 
@@ -138,7 +142,9 @@ def daily_encounter_counts(spark: SparkSession, source: str, sink: str, checkpoi
         # A replayed batch writes a new attempt folder; every attempt of one
         # batch holds the same complete result, so readers take any one.
         attempt = uuid.uuid4().hex
-        batch.coalesce(1).write.parquet(f"{sink}/batch={batch_id:012d}/attempt={attempt}")
+        # The shuffle lets every state partition count in a task of its own.
+        table = batch.repartition(COUNT_FILES, "encounter_day", "encounter_type")
+        table.write.parquet(f"{sink}/batch={batch_id:012d}/attempt={attempt}")
 
     writer = (
         counts.writeStream.outputMode("complete")
