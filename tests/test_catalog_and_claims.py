@@ -6,6 +6,7 @@ Names, ids and amounts below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,30 @@ def test_lineage_follows_chains_of_any_length(spark):
     assert got == {f"n{i:02}": (i, 20 - i, i) for i in range(21)}
 
 
+def test_lineage_of_long_paths_takes_few_rounds(spark, monkeypatch):
+    """Reach and depth in a graph with cycles equal a plain search, and rounds don't follow the path's length."""
+    rng = random.Random(5)
+    pairs = [(i, i + 1) for i in range(40)] + [(rng.randrange(60), rng.randrange(60)) for _ in range(25)] + [(50, 50), (70, 71), (71, 70)]
+    rounds = []
+    monkeypatch.setattr(G, "cut_lineage", lambda df, cut=G.cut_lineage: rounds.append(1) or cut(df))
+    edges = spark.createDataFrame([(str(a), str(b)) for a, b in pairs], "source string, target string")
+    got = {int(r.node): (r.upstream_count, r.downstream_count, r.depth) for r in G.lineage_graph(edges).collect()}
+
+    def steps_from(start, forward):
+        found, edge, level = {}, {start}, 0
+        while edge:
+            level += 1
+            edge = {(b if forward else a) for a, b in pairs if (a if forward else b) in edge} - found.keys()
+            found.update(dict.fromkeys(edge, level))
+        return found
+
+    nodes = {n for pair in pairs for n in pair}
+    up, down = ({n: steps_from(n, forward) for n in nodes} for forward in (False, True))
+    roots = {n for n in nodes if up[n].keys() <= down[n].keys()}
+    assert got == {n: (len(up[n]), len(down[n]), 0 if n in roots else min(up[n][r] for r in roots & up[n].keys())) for n in nodes}
+    assert len(rounds) < 12
+
+
 def test_pages_beyond_the_limit_are_rejected(spark):
     rows = spark.range(3)
     assert G.page_of(rows, ["id"], page=2, limit=2).select("id", "total").collect() == [(2, 3)]

@@ -15,8 +15,6 @@ so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -501,30 +499,22 @@ def active_entitlements(requests: DataFrame, as_of) -> DataFrame:
 def lineage_graph(edges: DataFrame) -> DataFrame:
     """Per node: upstream and downstream reach and least depth from a root.
 
-    ``edges`` has source and target node names. Reach is computed by repeated
-    frontier joins of (node, ancestor) pairs against the edges, each round
-    keeping only pairs not seen before, and stops when a round adds nothing.
-    Cycles end that way too. A root has nothing upstream but, where it lies in a
-    cycle, the nodes of that cycle, so every node has a depth.
+    ``edges`` has source and target node names. A root has nothing upstream but,
+    where it lies in a cycle, the nodes of that cycle, so every node has a depth.
     """
-    e = edges.select("source", "target").filter(F.col("source").isNotNull() & F.col("target").isNotNull()).distinct()
-    pairs = e.select(F.col("target").alias("node"), F.col("source").alias("ancestor"))
-    frontier = pairs
-    while True:
-        step = frontier.join(e.select(F.col("target").alias("ancestor"), F.col("source").alias("next")), "ancestor") \
-            .select("node", F.col("next").alias("ancestor")).distinct()
-        new = cut_lineage(step.join(pairs, ["node", "ancestor"], "left_anti"))
-        if new.isEmpty():
-            break
-        pairs = cut_lineage(pairs.unionByName(new))
-        frontier = new
-    nodes = e.select(F.col("source").alias("node")).union(e.select(F.col("target").alias("node"))).distinct()
+    pairs = _reach(edges)
+    nodes = edges.select("source", "target").dropna().select(F.explode(F.array("source", "target")).alias("node")).distinct()
     mutual = pairs.select(F.col("ancestor").alias("node"), F.col("node").alias("ancestor"))
-    roots = nodes.join(pairs.join(mutual, ["node", "ancestor"], "left_anti"), "node", "left_anti")
+    below = pairs.join(mutual.hint("merge"), ["node", "ancestor"], "left_anti").select("node").distinct()
+    roots = cut_lineage(nodes.join(below.hint("merge"), "node", "left_anti"))
+    from_roots = pairs.join(roots.select(F.col("node").alias("ancestor")).hint("merge"), "ancestor") \
+        .select("node", "steps").unionByName(roots.select("node", F.lit(0).alias("steps")))
     up = pairs.groupBy("node").agg(F.count(F.lit(1)).alias("upstream_count"))
     down = pairs.groupBy(F.col("ancestor").alias("node")).agg(F.count(F.lit(1)).alias("downstream_count"))
-    depth = _least_depth(e, roots)
-    return nodes.join(up, "node", "left").join(down, "node", "left").join(depth, "node", "left").select(
+    depth = from_roots.groupBy("node").agg(F.min("steps").alias("depth"))
+    for part in (up, down, depth):
+        nodes = nodes.join(part.hint("merge"), "node", "left")
+    return nodes.select(
         "node",
         F.coalesce(F.col("upstream_count"), F.lit(0)).cast("long").alias("upstream_count"),
         F.coalesce(F.col("downstream_count"), F.lit(0)).cast("long").alias("downstream_count"),
@@ -532,29 +522,37 @@ def lineage_graph(edges: DataFrame) -> DataFrame:
     )
 
 
+def _reach(edges: DataFrame) -> DataFrame:
+    """Every (node, ancestor) with the least number of steps between them.
+
+    Each round doubles the length of the paths that are known: a longer one is a
+    known path of exactly the greatest length, continued by another known path.
+    So rounds follow the logarithm of the longest path, cycles come to an end, and
+    the joins shuffle, as a broadcast would bring the pairs to the driver each time.
+    """
+    newest = cut_lineage(edges.select(F.col("target").alias("node"), F.col("source").alias("ancestor"))
+                         .dropna().distinct().withColumn("steps", F.lit(1)))
+    pairs, length = newest, 1
+    while True:
+        onward = pairs.select(F.col("node").alias("ancestor"), F.col("ancestor").alias("further"), F.col("steps").alias("more"))
+        longer = newest.where(F.col("steps") == length).join(onward.hint("merge"), "ancestor") \
+            .groupBy("node", F.col("further").alias("ancestor")).agg(F.min(F.col("more") + length).alias("steps"))
+        newest = cut_lineage(longer.join(pairs.hint("merge"), ["node", "ancestor"], "left_anti"))
+        if newest.isEmpty():
+            return pairs
+        pairs, length = pairs.unionByName(newest), 2 * length
+
+
 def lineage_edges(edges: DataFrame) -> DataFrame:
     """Distinct lineage edges, each with the reach and least depth of both its nodes."""
     nodes = cut_lineage(lineage_graph(edges))
     out = edges.select("source", "target").dropna().distinct()
     for end in ("source", "target"):
-        out = out.join(nodes.select(*[F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in nodes.columns]), end)
+        placed = nodes.select(*[F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in nodes.columns])
+        out = out.join(placed.hint("merge"), end)
     return out.select("source", "target", *[c for c in out.columns if c not in ("source", "target")])
 
 
-def _least_depth(e: DataFrame, roots: DataFrame) -> DataFrame:
-    seen = roots.select("node", F.lit(0).alias("depth"))
-    frontier = roots.select("node")
-    for level in count(1):
-        nxt = frontier.join(e.select(F.col("source").alias("node"), "target"), "node") \
-            .select(F.col("target").alias("node")).distinct().join(seen, "node", "left_anti")
-        nxt = cut_lineage(nxt)
-        if nxt.isEmpty():
-            break
-        seen = cut_lineage(seen.unionByName(nxt.select("node", F.lit(level).alias("depth"))))
-        frontier = nxt
-    return seen
-
-
 # -- runs, SLAs, quality history and KPIs ---------------------------------------------------------
 
 def job_run_stats(runs: DataFrame) -> DataFrame:
