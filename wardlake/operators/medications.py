@@ -22,18 +22,27 @@ def _history_columns(prescriptions: DataFrame, as_of, max_rows: int = S.DEFAULT_
 
     The sequence is a running count over each patient's prescriptions in
     (time slice) windows, so a patient with very many prescriptions is sorted
-    in several tasks; totals are a grouped aggregate joined back.
+    in several tasks. Totals come from the same windows, without another shuffle
+    of the rows; only patients of several slices have theirs joined back.
     """
     order = [F.col("prescription_date").asc_nulls_first(), F.col("prescription_id").asc_nulls_first()]
     sliced = S.with_positions(S.add_slices(prescriptions, "patient_id", "prescription_date", max_rows),
                               "patient_id", order)
-    seq = S.running_sum(sliced, "patient_id", order, F.lit(1), "patient_prescription_seq").drop(*S.HELPER_COLUMNS)
-    totals = prescriptions.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("total_patient_prescriptions"),
-        F.count_distinct("medication_name").alias("unique_medications_per_patient"),
-    )
+    seq = S.running_sum(sliced, "patient_id", order, F.lit(1), "patient_prescription_seq")
+    whole = sliced.filter(F.col(S.HOT)).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("medication_name").alias("_names"))
+    same = Window.partitionBy("patient_id", S.SLICE)
+    # Names without NULL have consecutive ranks.
+    ranked = seq.withColumn("_rank", F.when(
+        F.col("medication_name").isNotNull(), F.dense_rank().over(same.orderBy("medication_name"))).cast("long"))
+    counted = ranked.withColumns({
+        "_n": F.count(F.lit(1)).over(same),
+        "_kinds": F.coalesce(F.max("_rank").over(same) - F.min("_rank").over(same) + 1, F.lit(0)),
+    }).drop(*S.HELPER_COLUMNS)
     end = F.col("end_date")
-    return seq.join(totals, "patient_id", "left").withColumns({
+    return counted.join(F.broadcast(whole), "patient_id", "left").withColumns({
+        "total_patient_prescriptions": F.coalesce("_rows", "_n"),
+        "unique_medications_per_patient": F.coalesce("_names", "_kinds"),
         "patient_prescription_seq": F.col("patient_prescription_seq").cast("int"),
         "medication_duration_days": days_between(F.col("start_date"), end),
         "is_active": end.isNull() | (end >= as_of_literal(as_of)),
