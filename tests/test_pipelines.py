@@ -217,9 +217,10 @@ def test_a_registered_stream_goes_on_where_it_stopped(spark, data_root, scratch)
     assert set(after) == {r.lab_result_id for r in batch.collect()}
 
 
-def test_daily_counts_are_aggregated_side_by_side(spark, data_root, scratch):
+def test_daily_counts_are_aggregated_side_by_side(spark, scratch):
     """No step of the count stream, writing its table included, runs as one task."""
-    visits = read_table(spark, os.path.join(data_root, "sf0.001"), "encounters")
+    visits = spark.range(50).selectExpr("id AS encounter_id", "id % 7 AS patient_id", "'Emergency' AS encounter_type",
+                                        "timestamp_seconds(id * 40000) AS encounter_date")
     landing, run = os.path.join(_fresh(scratch), "visits"), _fresh(scratch)
     for name in ("f1", "f2"):
         visits.write.parquet(os.path.join(landing, name))
